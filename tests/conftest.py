@@ -61,7 +61,10 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     import datetime as dt
-    if v is None:
+    import numpy as np
+    if isinstance(v, np.generic):
+        v = v.item()
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if type(v) is dt.date:
         return dt.datetime(v.year, v.month, v.day)
@@ -70,7 +73,7 @@ def _norm(v):
     if isinstance(v, pd.Timestamp):
         v = v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
         return v.to_pydatetime()
-    if hasattr(v, "tolist"):
+    if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
