@@ -75,6 +75,8 @@ def _norm(v):
         return v.to_pydatetime()
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
