@@ -173,7 +173,8 @@ def ingest_incremental(spark: SparkSession, manifest: DataFrame, ledger: str, ta
         return skipped.unionByName(to_load.withColumn("status", F.lit("ok")))
 
     checked = tables.materialize(check_footers(to_load, root), "ingest-footers")
-    failed = checked.filter(~F.col("readable")).select("key", "size", F.lit("failed").alias("status"))
+    failed = checked.filter(~F.col("readable")).select(
+        "key", "size", F.lit("failed").alias("status"), F.lit(None).cast("string").alias("batch_id"))
     outcomes = [failed]
     readable = checked.filter(F.col("readable")).select("key", "size").orderBy("key")
     numbered = readable.rdd.zipWithIndex().map(
