@@ -54,6 +54,10 @@ def to_java(pattern: str) -> str:
         ch = pattern[i]
         if ch == "\\" and i + 1 < n:
             nxt = pattern[i + 1]
+            if not in_class and nxt == "b":
+                out.append(_boundary(pattern, i))
+                i += 2
+                continue
             if in_class:
                 out.append(_INSIDE_CLASS.get(nxt, "\\" + nxt))
             else:
@@ -83,6 +87,90 @@ def to_java(pattern: str) -> str:
     return "".join(out)
 
 
+_WORD_CHARS = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_")
+_BEFORE_WORD = f"(?<![{WORD}])"
+_AFTER_WORD = f"(?![{WORD}])"
+
+
+def _is_word_literal(pattern: str, i: int) -> bool:
+    escaped = i > 0 and pattern[i - 1] == "\\" and not (i > 1 and pattern[i - 2] == "\\")
+    return 0 <= i < len(pattern) and pattern[i] in _WORD_CHARS and not escaped
+
+
+def _alternatives(pattern: str, open_idx: int) -> tuple[list[str], int] | None:
+    """Top-level alternatives of the plain group opening at ``open_idx`` and its end."""
+    depth, start, parts, j = 0, open_idx + 1, [], open_idx
+    while j < len(pattern):
+        c = pattern[j]
+        if c == "\\":
+            j += 2
+            continue
+        if c in "[":
+            return None
+        if c == "(":
+            depth += 1
+        elif c == ")":
+            depth -= 1
+            if depth == 0:
+                parts.append(pattern[start:j])
+                return parts, j
+        elif c == "|" and depth == 1:
+            parts.append(pattern[start:j])
+            start = j + 1
+        j += 1
+    return None
+
+
+def _starts_with_word(branch: str) -> bool:
+    if branch.startswith("("):
+        alts = _alternatives(branch, 0)
+        return bool(alts) and all(_starts_with_word(a) for a in alts[0]) and not branch[alts[1] + 1:alts[1] + 2] in ("?", "*")
+    return bool(branch) and _is_word_literal(branch, 0)
+
+
+def _ends_with_word(branch: str) -> bool:
+    if not branch:
+        return False
+    if branch.endswith(")"):
+        open_idx = _matching_open(branch, len(branch) - 1)
+        if open_idx is None:
+            return False
+        alts = _alternatives(branch, open_idx)
+        return bool(alts) and all(_ends_with_word(a) for a in alts[0])
+    if branch.endswith("?") and branch[-2:-1] == ")":
+        open_idx = _matching_open(branch, len(branch) - 2)
+        return open_idx is not None and _ends_with_word(branch[:-1]) and _ends_with_word(branch[:open_idx])
+    return _is_word_literal(branch, len(branch) - 1)
+
+
+def _matching_open(pattern: str, close_idx: int) -> int | None:
+    depth = 0
+    for j in range(close_idx, -1, -1):
+        if pattern[j] == ")" and (j == 0 or pattern[j - 1] != "\\"):
+            depth += 1
+        elif pattern[j] == "(" and (j == 0 or pattern[j - 1] != "\\"):
+            depth -= 1
+            if depth == 0:
+                return j
+    return None
+
+
+def _boundary(pattern: str, i: int) -> str:
+    """Java form of the ``\\b`` at ``i``.
+
+    Next to an element that always matches a word character the boundary
+    only needs to look at the other side, which keeps the engine's fast
+    literal search usable; otherwise both sides are tested.
+    """
+    after = pattern[i + 2:].split("|", 1)[0] if "(" not in pattern[i + 2:i + 3] else pattern[i + 2:]
+    before = pattern[:i].rsplit("|", 1)[-1] if ")" not in pattern[i - 1:i] else pattern[:i]
+    if after and _starts_with_word(after):
+        return _BEFORE_WORD
+    if before and _ends_with_word(before):
+        return _AFTER_WORD
+    return WORD_BOUNDARY
+
+
 def _class_just_opened(pattern: str, i: int) -> bool:
     """True when the ``]`` at ``i`` is a literal first member of a class."""
     j = i - 1
