@@ -235,13 +235,15 @@ def profile_disagreement(decisions: DataFrame, events: DataFrame) -> DataFrame:
     return labelled.filter(differ).select("ua", "rows", "full_family", "compact_family", "flat")
 
 
-def approx_family_reach(decisions: DataFrame, events: DataFrame, rsd: float = 0.01,
+def approx_family_reach(decisions: DataFrame, events: DataFrame, rsd: float = 0.007,
                         start=dates.WINDOW_START, end=dates.WINDOW_END, today=None) -> DataFrame:
     """Estimated visitor-months and visitors per full-rule family.
 
     HyperLogLog++ sketches merge in any order, so the estimate does not
     depend on partitioning, and one pass needs no shuffle of visitor ids.
-    With ``rsd=0.01`` the relative error stays well inside 5%.
+    ``rsd=0.007`` (2^15 registers per group, about 25 KB) keeps the
+    relative error well inside 5%, and register collisions, which cost a
+    whole count when a family is small, are rare.
     """
     bots = labelled_bots(decisions, events, "full", start, end, today)
     pair = F.when(F.col("visitor_id").isNotNull(), F.struct("visitor_id", "month_start"))
@@ -252,7 +254,7 @@ def approx_family_reach(decisions: DataFrame, events: DataFrame, rsd: float = 0.
     )
 
 
-def approx_monthly_reach(decisions: DataFrame, events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_monthly_reach(decisions: DataFrame, events: DataFrame, rsd: float = 0.007) -> DataFrame:
     """Estimated distinct visitors per month and source over all traffic."""
     traffic = T.union_sources(decisions, events)
     return traffic.groupBy("month_start", "source").agg(
