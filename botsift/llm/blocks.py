@@ -11,8 +11,9 @@ def pair_blocks(df: DataFrame, keys: list[str], row_id: str, limit: int) -> Data
     """Copy rows so that any two of a group meet in one of its blocks.
 
     A group of up to ``limit`` rows stays as it is. A larger one is dealt into
-    parts of about that size, and each pair of parts becomes a block. Adds
-    ``part``, and ``low`` and ``high``, the parts that meet in the block.
+    parts of about that size, and each pair of parts becomes a block. Adds ``parts``
+    (1 for a group that stays whole), ``part``, and ``low`` and ``high``, the
+    parts that meet in the block.
     """
     parts = F.ceil(F.count("*") / limit).cast("int").alias("parts")
     large = tables.materialize(df.groupBy(*keys).agg(parts).where("parts > 1"), "parts")
@@ -21,4 +22,4 @@ def pair_blocks(df: DataFrame, keys: list[str], row_id: str, limit: int) -> Data
             .withColumn("part", F.pmod(F.xxhash64(row_id), F.col("parts")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
-            .drop("parts", "other"))
+            .drop("other"))
