@@ -2,7 +2,7 @@
 
 The page is cut into tokens that together hold every character exactly
 once: comments, whole ``<textarea>`` elements, whole ``<script>`` elements,
-runs of text, and lone ``<`` characters. Script tokens that load or mention
+other tags with their attributes, runs of text, and lone ``<`` characters. Script tokens that load or mention
 the experiment script are replaced by the empty string and the tokens are
 joined again, so every other byte of the page is unchanged.
 
@@ -17,18 +17,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ATTRS = r"""(?:"[^"]*+"|'[^']*+'|[^>"']++)*+"""
+# Quotes delimit a value only right after an equals sign; elsewhere they are ordinary characters.
+_ATTRS = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 
 TOKEN = (
     r"(?is)<!--.*?-->"
     rf"|<textarea(?=[\s/>]){_ATTRS}>.*?</textarea\s*>"
     rf"|<script(?=[\s/>]){_ATTRS}>.*?</script\s*>"
+    rf"|</?[a-z]{_ATTRS}>"
     r"|[^<]++|<"
 )
 _SCRIPT = r"(?is)^<script[\s/>]"
 _OPEN_ATTRS = rf"(?is)^<script({_ATTRS})>"
 _BODY = rf"(?is)^<script{_ATTRS}>(.*)</script\s*>$"
-_ATTR = r"""([^\s=>/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>"']*))?"""
+_ATTR = r"""([^\s=>/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?"""
 _UNQUOTE = r"""^"(.*)"$|^'(.*)'$"""
 
 

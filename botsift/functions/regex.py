@@ -17,6 +17,8 @@ rewrites escapes and anchors; the structure of the pattern is unchanged.
 
 from __future__ import annotations
 
+import re
+
 WORD = "A-Za-z0-9_"
 SPACE = " \\t\\n\\f\\r"
 
@@ -92,6 +94,46 @@ _BEFORE_WORD = f"(?<![{WORD}])"
 _AFTER_WORD = f"(?![{WORD}])"
 
 
+def _branches(pattern: str) -> list[str]:
+    """``pattern`` cut at its outermost ``|``."""
+    depth, out = 0, [""]
+    for part in re.findall(r"\\.|\[[^\]]*\]|.", pattern, re.S):
+        depth += (part == "(") - (part == ")")
+        if part == "|" and not depth:
+            out.append("")
+        else:
+            out[-1] += part
+    return out
+
+
+def required_literals(pattern: str) -> list[str] | None:
+    """Plain texts one of which is in every match of ``pattern``, or None if none are known.
+
+    Searching for them first is much cheaper than running the expression.
+    """
+    if "(?" in pattern:
+        return None
+    found: list[str] = []
+    for branch in _branches(pattern.replace(r"\b", "")):
+        if branch.startswith("(") and branch.endswith(")") and _matching_open(branch, len(branch) - 1) == 0:
+            nested = required_literals(branch[1:-1])
+            if nested is None:
+                return None
+            found += nested
+            continue
+        # Groups, classes and optional characters end a run of plain text.
+        plain, before = branch, None
+        while plain != before:
+            plain, before = re.sub(r"\([^()]*\)(?:[?*+]|\{[^}]*\})?", "\0", plain), plain
+        plain = re.sub(r"(?:\[[^\]]*\]|\\[a-zA-Z])(?:[?*+]|\{[^}]*\})?|(?:\\.|[^\\])(?:[?*]|\{[^}]*\})", "\0", plain)
+        runs = [r.replace("\\", "") for r in re.findall(r"(?:[a-z0-9_ -]|\\[.-])+", plain)]
+        best = max(runs, key=len, default="")
+        if len(best) < 3:
+            return None
+        found.append(best)
+    return found
+
+
 def _is_word_literal(pattern: str, i: int) -> bool:
     escaped = i > 0 and pattern[i - 1] == "\\" and not (i > 1 and pattern[i - 2] == "\\")
     return 0 <= i < len(pattern) and pattern[i] in _WORD_CHARS and not escaped
@@ -125,7 +167,8 @@ def _starts_with_word(branch: str) -> bool:
     if branch.startswith("("):
         alts = _alternatives(branch, 0)
         return bool(alts) and all(_starts_with_word(a) for a in alts[0]) and not branch[alts[1] + 1:alts[1] + 2] in ("?", "*")
-    return bool(branch) and _is_word_literal(branch, 0)
+    # An optional first character may be absent, and then another one meets the boundary.
+    return bool(branch) and _is_word_literal(branch, 0) and branch[1:2] not in ("?", "*", "{")
 
 
 def _ends_with_word(branch: str) -> bool:

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from botsift.functions.regex import to_java
+from botsift.functions.regex import required_literals, to_java
 
 
 @dataclass(frozen=True)
@@ -146,6 +146,9 @@ def first_match(rules, ua: Column, ref: Column, value=lambda rule, i: rule.famil
     expr = None
     for i, rule in enumerate(rules):
         cond = matches(fields[rule.field], rule.pattern)
+        literals = required_literals(rule.pattern)
+        if literals:
+            cond = any_contains(fields[rule.field], literals) & cond
         out = F.lit(value(rule, i))
         expr = F.when(cond, out) if expr is None else expr.when(cond, out)
     return expr if expr is not None else F.lit(None).cast("string")

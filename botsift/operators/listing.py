@@ -40,7 +40,7 @@ def filter_keys_by_date(manifest: DataFrame, start, end) -> DataFrame:
 
 def _segment_value(segments: Column, prefix: str) -> Column:
     """Text after ``prefix`` in the first segment starting with it, up to a further '='."""
-    first = F.element_at(F.filter(segments, lambda s: s.startswith(prefix)), 1)
+    first = F.get(F.filter(segments, lambda s: s.startswith(prefix)), F.lit(0))
     value = F.split(F.substring(first, len(prefix) + 1, 1 << 30), "=", 2).getItem(0)
     return F.when(first.isNotNull(), value)
 
@@ -87,7 +87,11 @@ def manifest_summary(listing: DataFrame, start=dates.WINDOW_START, end=dates.WIN
         F.count_if(is_parquet).alias("files"),
         F.sum(F.when(is_parquet, F.col("size")).otherwise(0)).alias("bytes"),
     )
-    calendar = (parsed.select("account_id", "export_type").distinct()
+    # Keys without a day folder still name an account and a type.
+    pair = r"^v1/account_id=([^/]*)/type=([^/]*)/"
+    calendar = (listing.filter(F.col("key").rlike(pair)).select(
+                    F.expr(f"try_cast(regexp_extract(key, '{pair}', 1) AS BIGINT)").alias("account_id"),
+                    F.regexp_extract("key", pair, 2).alias("export_type")).distinct()
                 .withColumn("day", F.explode(F.sequence(F.lit(start), F.lit(end)))))
     joined = calendar.join(per_day, ["account_id", "export_type", "day"], "left")
     ready = F.coalesce(F.col("has_success"), F.lit(False))

@@ -72,8 +72,8 @@ def traffic_in_window(decisions: DataFrame, events: DataFrame, start=dates.WINDO
 
 
 def family_column(profile: str = "full", boundary: str = "word") -> Column:
-    """The bot family of a normalized row under a named rule profile."""
-    rule_set = rules.PROFILES[profile]
+    """The bot family of a normalized row under a named rule profile, or an own sequence of rules."""
+    rule_set = rules.PROFILES[profile] if isinstance(profile, str) else tuple(profile)
     if boundary == "literal":
         rule_set = rules.literal_boundaries(rule_set)
     elif boundary != "word":
@@ -106,10 +106,11 @@ def keep_bots(labelled: DataFrame, profile: str) -> DataFrame:
 
     ``full`` keeps labelled rows with a non-empty user agent, so a row found
     only through its referer but without a user agent is dropped. ``compact``
-    keeps labelled rows with a visitor id, empty user agents included.
+    keeps labelled rows with a visitor id, empty user agents included. Own
+    rules keep what ``full`` keeps.
     """
     labelled_rows = F.col("bot_family").isNotNull()
-    if profile == "full":
+    if profile == "full" or not isinstance(profile, str):
         return labelled.filter(labelled_rows & (F.col("ua") != ""))
     if profile == "compact":
         return labelled.filter(labelled_rows & F.col("visitor_id").isNotNull())

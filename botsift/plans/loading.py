@@ -42,7 +42,7 @@ def load_files_to_canonical(spark: SparkSession, raw_root: str, canonical: DataF
     canonical table. The merge inserts raw rows whose UUID is NULL or not in
     ``canonical``; existing rows are kept unchanged.
     """
-    raw = spark.read.option("recursiveFileLookup", "false").parquet(raw_root)
+    raw = spark.read.option("mergeSchema", "true").parquet(raw_root)
     sinks.load_append(raw, f"{work}/staging", ingest_date)
     inserted = tables.materialize(merge.merge_insert_new(canonical, raw.select(*canonical.columns)), "inserted")
     merged = canonical.unionByName(inserted)

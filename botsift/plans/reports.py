@@ -176,7 +176,7 @@ def bot_share_by_month(decisions: DataFrame, events: DataFrame, start=dates.WIND
         F.count("visitor_id").alias("family_vm"), F.sum("n").cast("bigint").alias("family_rows"))
     return per_family.join(totals, "month_start").select(
         "month_start", "bot_family", "family_vm", "family_rows", "total_vm",
-        (F.col("family_vm") / F.col("total_vm")).alias("share"),
+        F.try_divide("family_vm", "total_vm").alias("share"),
     ).orderBy("month_start", "bot_family")
 
 
@@ -224,12 +224,13 @@ def profile_disagreement(decisions: DataFrame, events: DataFrame) -> DataFrame:
     per_ua = traffic.groupBy("ua").agg(F.count(F.lit(1)).alias("rows"))
     empty = F.lit("")
     ua = F.col("ua")
-    labelled = per_ua.select(
-        "ua", "rows",
+    # Behind a generator, the filter below can't move the labelling onto the rows before they are aggregated.
+    labels = F.struct(
         rules.first_match(rules.FULL_RULES, ua, empty).alias("full_family"),
         rules.first_match(rules.COMPACT_RULES, ua, empty).alias("compact_family"),
         T.likely_bot(ua).alias("flat"),
     )
+    labelled = per_ua.select("ua", "rows", F.explode(F.array(labels)).alias("labels")).select("ua", "rows", "labels.*")
     differ = (~F.col("full_family").eqNullSafe(F.col("compact_family"))) | (
         F.col("flat") != F.col("full_family").isNotNull())
     return labelled.filter(differ).select("ua", "rows", "full_family", "compact_family", "flat")

@@ -90,7 +90,8 @@ def compact_files(spark: SparkSession, source: str, target: str, target_mb: int
     """
     size = files.total_bytes(spark, source)
     n = max(1, math.ceil(size / (target_mb * 1024 * 1024)))
-    df = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(source)
+    df = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+          .option("mergeSchema", "true").parquet(source))
     df.repartition(n).write.mode("errorifexists").parquet(target)
     return len(files.glob(spark, f"{target.rstrip('/')}/*.parquet"))
 
@@ -205,19 +206,22 @@ def _load_batch(spark: SparkSession, batch: list[tuple[str, int]], root: str | N
     statuses = {key: "ok" for key, _ in batch}
     if root is not None and target is not None:
         paths = [f"{root.rstrip('/')}/{key}" for key, _ in batch]
+        # Values that stand in folder names become columns, and files may differ in their columns.
+        reader = spark.read.option("basePath", root).option("mergeSchema", "true")
         try:
-            spark.read.parquet(*paths).write.parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+            reader.parquet(*paths).write.parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
         except Exception:
             batch_id = uuid.uuid4().hex
             good = []
             for (key, _), path in zip(batch, paths):
                 try:
-                    spark.read.parquet(path).count()
+                    # Reads every page; a count would only read the footer.
+                    reader.parquet(path).write.format("noop").mode("overwrite").save()
                     good.append(path)
                 except Exception:
                     statuses[key] = "failed"
             if good:
-                spark.read.parquet(*good).write.parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+                reader.parquet(*good).write.parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
     rows = [(key, size, statuses[key], batch_id) for key, size in batch]
     return spark.createDataFrame(rows, "key string, size long, status string, batch_id string")
 
@@ -238,7 +242,7 @@ def read_ingested(spark: SparkSession, target: str, ledger: str) -> DataFrame:
     folders = [f for f in folders if files.exists(spark, f)]
     if not folders:
         raise FileNotFoundError(f"no recorded batches under {target}")
-    return spark.read.option("basePath", target).parquet(*folders)
+    return spark.read.option("basePath", target).option("mergeSchema", "true").parquet(*folders)
 
 
 def sync_export_files(spark: SparkSession, listing_df: DataFrame, ledger: str, start=dates.WINDOW_START,

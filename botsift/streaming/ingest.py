@@ -1,21 +1,24 @@
 """Checkpointed streaming load of export files into the canonical table.
 
 New files are picked up by the file source (a bounded number per trigger);
-each micro-batch keeps one row per new UUID (the earliest by the given
-order), drops UUIDs already in the canonical table, and appends the rest.
+each micro-batch keeps one row per UUID (the earliest by the given order)
+and appends it unless the table already holds that UUID with an earlier or
+equal row. Readers take the first row per UUID, so files may arrive late.
 
 Exactly-once without deleting anything: each micro-batch writes to its own
-folder ``epoch=<id>-<attempt>``, and Spark's job commit writes ``_SUCCESS``
+folder ``epoch=<id>-<query>-<attempt>``, and Spark's job commit writes ``_SUCCESS``
 last. Readers take only folders with ``_SUCCESS``, and a replayed epoch
 (after a stop between the write and the checkpoint commit) is skipped when
-a committed folder for it already exists.
+a committed folder for it already exists. The query's id belongs to its
+checkpoint, so a load with a new checkpoint never takes an older load's
+batches for its own.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -23,8 +26,9 @@ from botsift.operators import merge
 from botsift.sources import files
 
 
-def _epoch_prefix(epoch_id: int) -> str:
-    return f"epoch={epoch_id:012d}-"
+def _epoch_prefix(spark: SparkSession, epoch_id: int) -> str:
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+    return f"epoch={epoch_id:012d}-{query}-"
 
 
 def committed_batches(spark: SparkSession, target: str) -> list[str]:
@@ -32,23 +36,32 @@ def committed_batches(spark: SparkSession, target: str) -> list[str]:
     return sorted(p.rsplit("/", 1)[0] for p in done)
 
 
-def read_canonical(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    """The canonical table: every committed micro-batch."""
+def _stored(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
     batches = committed_batches(spark, target)
     if not batches:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*batches)
 
 
+def read_canonical(spark: SparkSession, target: str, schema: StructType, key: str = "event_uuid",
+                   order=merge.DEFAULT_ORDER) -> DataFrame:
+    """The canonical table: the first row per key of all committed micro-batches."""
+    return merge.first_per_key(_stored(spark, target, schema), key, order)
+
+
 def merge_batch(batch: DataFrame, epoch_id: int, target: str, key: str = "event_uuid",
                 order=merge.DEFAULT_ORDER) -> None:
     spark = batch.sparkSession
-    done = files.glob(spark, f"{target.rstrip('/')}/{_epoch_prefix(epoch_id)}*/_SUCCESS")
+    done = files.glob(spark, f"{target.rstrip('/')}/{_epoch_prefix(spark, epoch_id)}*/_SUCCESS")
     if done:
         return
-    existing = read_canonical(spark, target, batch.schema).select(key)
-    new = merge.new_rows(merge.first_per_key(batch, key, order), existing, key)
-    new.write.parquet(f"{target.rstrip('/')}/{_epoch_prefix(epoch_id)}{uuid.uuid4().hex[:8]}")
+    firsts = merge.first_per_key(batch, key, order).withColumn("_new", F.lit(1))
+    # Of the table, only the keys of this batch matter.
+    stored = (_stored(spark, target, batch.schema).select(key, *order)
+              .join(firsts.select(key), key, "left_semi").withColumn("_new", F.lit(0)))
+    new = merge.first_per_key(firsts.unionByName(stored, allowMissingColumns=True), key, (*order, "_new"))
+    new.where("_new = 1").drop("_new").write.parquet(
+        f"{target.rstrip('/')}/{_epoch_prefix(spark, epoch_id)}{uuid.uuid4().hex[:8]}")
 
 
 def stream_ingest(spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str,
