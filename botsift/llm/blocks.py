@@ -1,4 +1,4 @@
-"""Dealing the rows of large groups into blocks, so that no task holds a whole group."""
+"""Moving rows between tasks: large groups in blocks, and joins that leave most rows where they are."""
 
 from __future__ import annotations
 
@@ -23,3 +23,20 @@ def pair_blocks(df: DataFrame, keys: list[str], row_id: str, limit: int) -> Data
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
             .drop("other"))
+
+
+def keep_listed(df: DataFrame, ids: DataFrame, key: str, bits: int = 2**25) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in ``ids``, without shuffling most of the others.
+
+    A bitmap of the listed keys' hashes, ``bits`` bits in all (4 MB), goes to
+    every task and drops most other rows before the join. It never grows; the
+    more keys are listed, the more rows are left for the join to drop.
+    """
+    place = lambda: F.pmod(F.xxhash64(key), F.lit(bits)) + 1
+    maps = ids.groupBy(F.bitmap_bucket_number(place()).alias("map_no")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place())).alias("map"))
+    position = F.bitmap_bit_position(place())
+    byte = F.conv(F.hex(F.substr("map", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (df.withColumn("map_no", F.bitmap_bucket_number(place())).join(F.broadcast(maps), "map_no")
+            .where(F.getbit(byte, (position % 8).cast("int")) == 1).drop("map_no", "map")
+            .join(ids, key, "left_semi"))

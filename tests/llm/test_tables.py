@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from botsift.llm import exact_topk, ngram_join, source_mix, url_filter, vector_dedup
+from botsift.llm.blocks import keep_listed
 from botsift.llm.components import connected_components
 
 
@@ -126,3 +127,10 @@ def test_urls_by_rule_and_by_spelling(spark):
         ("", "", None), ("", "", None), ("b.org", "/fr/", "org/fr/"), ("É.net", "/", "net/")]
     assert got[len(urls) - 2].verdict == "block" and got[len(urls) - 1].verdict == "allow" and got[2].verdict == "allow"
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_listed_rows_are_kept_whatever_the_bitmap(spark):
+    table = spark.range(5000).withColumnRenamed("id", "doc_id")
+    listed = table.where("doc_id % 7 = 0")
+    for bits in (2**25, 32768, 8):
+        assert keep_listed(table, listed, "doc_id", bits).count() == 715
