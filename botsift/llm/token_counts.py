@@ -40,7 +40,7 @@ class PieceCounts:
             per_text.append(Counter(piece for part in parts for piece in PRE_TOKEN.findall(part)))
         if len(self.known) > KEPT_PIECES:
             self.known.clear()
-        new = list(set().union(*per_text) - self.known.keys())
+        new = [piece for piece in set().union(*per_text) if piece not in self.known]
         self.known.update(zip(new, map(len, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
         known = self.known
         return [n + sum(known[piece] * times for piece, times in pieces.items())

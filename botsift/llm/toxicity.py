@@ -89,7 +89,7 @@ class _Scorer:
         known = self.known
         if len(known) > 1_000_000:
             known.clear()
-        for word in set(words) - known.keys():
+        for word in [w for w in words if w not in known]:
             known[word] = self.model.word_score(word) - COST
         scores = np.fromiter(map(known.__getitem__, words), float, len(words))
         return maximal_segments(scores) if (scores > 0).any() else [], len(words)
@@ -194,4 +194,5 @@ def score(df: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
         return pa.array(out, pa.struct([("score", pa.float64()), ("passages", pa.list_(pa.struct(
             [("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])))]))
 
-    return df.withColumn("toxicity", run(F.col(f"`{text}`")))
+    # Not evaluated again for a filter on the score.
+    return df.withColumn("toxicity", run.asNondeterministic()(F.col(f"`{text}`")))
