@@ -2,10 +2,12 @@
 
 A transcript is text whose lines may open with a speaker marker such as
 ``User:`` or ``### Assistant``. Markers vary and some are missing, so each line
-is observed as a kind of marker plus coarse features of the line, and the role
-behind it is hidden. Counts from transcripts with known roles give the chances
-of observations and of role changes; Viterbi's algorithm finds the likeliest
-roles of all lines together, and the turns are rendered in one form.
+is observed as a kind of marker plus coarse features of the line. Hidden behind
+it are the role and whether the line opens a turn: most opening lines have a
+marker and few others do, so a long answer does not change sides halfway.
+Counts from transcripts with known turns give the chances of observations and
+of changes; Viterbi's algorithm finds the likeliest course of all lines
+together, and the turns are rendered in one form.
 """
 
 from __future__ import annotations
@@ -40,7 +42,7 @@ def observe(line: str) -> tuple[str, str]:
 
 @dataclass
 class RoleModel:
-    """Log-chances of the first role, of a role after another, and of what a line shows."""
+    """Log-chances over states; state ``2 * role + 1`` opens a turn of that role, ``2 * role`` continues one."""
     first: np.ndarray
     change: np.ndarray
     shows: dict[str, np.ndarray]
@@ -52,8 +54,8 @@ class RoleModel:
         kind = shown.split(" ")[0]  # an unseen mixture counts by its marker alone
         return self.shows.get(kind, self.unseen)
 
-    def roles(self, shown: list[str]) -> list[int]:
-        """The likeliest roles of a transcript's lines; ties go to the earlier role in ``ROLES``."""
+    def states(self, shown: list[str]) -> list[int]:
+        """The likeliest states of a transcript's lines; ties go to the smaller state."""
         best, back = self.first + self.seen(shown[0]), []
         for line in shown[1:]:
             via = best[:, None] + self.change
@@ -66,43 +68,50 @@ class RoleModel:
 
 
 def fit(lines: DataFrame) -> RoleModel:
-    """Count from lines with known roles: ``line``, ``role`` and ``previous`` (the role one line before, or null).
+    """Count from lines with known turns: ``line``, ``role``, ``opens`` (it is the first line of its turn) and
+    ``previous`` (the role one line before, or null).
 
     All lines are read; only the counts, a few hundred rows, reach the driver.
-    Rows with a role outside ``ROLES`` are left out. One is added to each count.
+    Rows with a role outside ``ROLES`` are left out. One is added to each possible count.
     """
     def tally(batches):
         for batch in batches:
             shown = batch["line"].map(lambda t: observe(t or "")[0])
-            yield (pd.DataFrame({"shown": shown, "role": batch["role"], "previous": batch["previous"].fillna("")})
+            yield (pd.DataFrame({"shown": shown, "role": batch["role"], "opens": batch["opens"].astype(bool),
+                                 "previous": batch["previous"].fillna("")})
                    .value_counts().rename("n").reset_index())
 
-    counts = (lines.where(F.col("role").isin(*ROLES)).select("line", "role", "previous")
-              .mapInPandas(tally, "shown string, role string, previous string, n long")
-              .groupBy("shown", "role", "previous").agg(F.sum("n").alias("n")).toPandas())
+    counts = (lines.where(F.col("role").isin(*ROLES))
+              .select("line", "role", F.coalesce("opens", F.lit(False)).alias("opens"), "previous")
+              .mapInPandas(tally, "shown string, role string, opens boolean, previous string, n long")
+              .groupBy("shown", "role", "opens", "previous").agg(F.sum("n").alias("n")).toPandas())
     number = {r: i for i, r in enumerate(ROLES)}
-    first, change, shows = np.ones(3), np.ones((3, 3)), {}
-    for shown, role, previous, n in counts.itertuples(index=False):
+    opening = np.tile([0.0, 1.0], len(ROLES))
+    first, shows = opening.copy(), {}
+    change = np.array([opening + (np.arange(len(opening)) == 2 * r) for r in range(len(ROLES))])
+    for shown, role, opens, previous, n in counts.itertuples(index=False):
+        state = 2 * number[role] + opens
         for key in (shown, shown.split(" ")[0]):
-            shows.setdefault(key, np.ones(3))[number[role]] += n
-        if previous in number:
-            change[number[previous], number[role]] += n
-        elif not previous:
-            first[number[role]] += n
-    total = sum((v for k, v in shows.items() if " " in k), np.ones(3))
-    return RoleModel(np.log(first / first.sum()), np.log(change / change.sum(1, keepdims=True)),
-                     {k: np.log(v / total) for k, v in shows.items()}, np.log(1 / total))
+            shows.setdefault(key, np.ones(len(opening)))[state] += n
+        if previous in number and (opens or previous == role):
+            change[number[previous], state] += n
+        elif not previous and opens:
+            first[state] += n
+    total = sum((v for k, v in shows.items() if " " in k), np.ones(len(opening)))
+    with np.errstate(divide="ignore"):  # a turn can't be continued by another role
+        return RoleModel(np.log(first / first.sum()), np.log(change / change.sum(1, keepdims=True)).repeat(2, 0),
+                         {k: np.log(v / total) for k, v in shows.items()}, np.log(1 / total))
 
 
 def turns_of(text: str | None, model: RoleModel) -> list[tuple[str, str]]:
-    """Role and text of each turn. A marker opens a new turn; other lines continue while the role stays."""
+    """Role and text of each turn."""
     if not text or not text.strip():
         return []
     seen = [observe(line) for line in text.split("\n")]
     turns: list[tuple[str, list[str]]] = []
-    for (shown, rest), role in zip(seen, model.roles([s for s, _ in seen])):
-        if not turns or turns[-1][0] != ROLES[role] or not shown.startswith("-"):
-            turns.append((ROLES[role], []))
+    for (_, rest), state in zip(seen, model.states([s for s, _ in seen])):
+        if state % 2:
+            turns.append((ROLES[state // 2], []))
         turns[-1][1].append(rest)
     return [(role, "\n".join(lines).strip()) for role, lines in turns]
 

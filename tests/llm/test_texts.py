@@ -116,11 +116,12 @@ def test_toxic_documents_score_high_on_held_out_texts(spark):
 
 def test_roles_are_recovered_without_some_markers(spark):
     lines = [("User: how do I %d?", "user"), ("Assistant: do this, then that", "assistant")] * 2
-    known = [(line % i if "%" in line else line, role, lines[k - 1][1] if k else None) for i in range(50) for k, (line, role) in enumerate(lines)]
-    model = chat_format.fit(spark.createDataFrame(known, "line string, role string, previous string"))
+    known = [(line % i if "%" in line else line, role, True, lines[k - 1][1] if k else None) for i in range(50) for k, (line, role) in enumerate(lines)]
+    known += [("and more of it", role, False, role) for role in ("user", "assistant")] * 60
+    known += [("something without a marker", "assistant", True, "user")] * 3
+    model = chat_format.fit(spark.createDataFrame(known, "line string, role string, opens boolean, previous string"))
     assert chat_format.turns_of("Human: hi?\nmore?\n\n### Assistant\nyes\nQ: ok?", model) == [
-        ("user", "hi?\nmore?"), ("assistant", "yes"), ("user", "ok?")] or chat_format.turns_of("Human: hi?\n### Assistant: yes", model) == [
-        ("user", "hi?"), ("assistant", "yes")]
+        ("user", "hi?\nmore?"), ("assistant", "yes"), ("user", "ok?")]
     chats = spark.createDataFrame([(1, None), (2, " \n"), (3, "User: a?\nAssistant: b")], "conv_id long, transcript string")
     got = {r.conv_id: r.rendered for r in chat_format.format_chats(chats, model).collect()}
     assert got == {1: "", 2: "", 3: "<|user|>\na?<|end|>\n<|assistant|>\nb<|end|>"}
