@@ -122,11 +122,25 @@ def plan_ingest(listing: DataFrame, ledger: DataFrame) -> DataFrame:
 def sync_candidates(listing: DataFrame, start=dates.WINDOW_START, end=dates.WINDOW_END) -> DataFrame:
     """Parquet files under committed day folders whose day lies in the range.
 
-    A day folder is committed when some key under it ends in ``/_SUCCESS``.
+    A day folder is committed when it holds a ``_SUCCESS`` marker itself; one in a subfolder doesn't count.
     """
     start, end = dates.check_range(start, end)
     parsed = parse_export_keys(listing).withColumn(
         "folder", F.regexp_extract(F.col("key"), r"^(v1/[^/]*/[^/]*/[^/]*/)", 1))
     files = parsed.filter(F.col("key").endswith(".parquet") & F.col("day").between(F.lit(start), F.lit(end)))
-    markers = parsed.filter(F.col("key").endswith("/_SUCCESS")).select("folder").distinct()
+    markers = parsed.filter(F.col("rest") == "_SUCCESS").select("folder").distinct()
     return files.join(markers, "folder", "left_semi").select("key", "size")
+
+
+def export_backlog(listing: DataFrame, ledger: DataFrame, start=dates.WINDOW_START, end=dates.WINDOW_END) -> DataFrame:
+    """Per account and export type: days by readiness, and files and bytes of ready days, all and still to load."""
+    day = ["account_id", "export_type", "day"]
+    waiting = parse_export_keys(plan_ingest(listing, ledger).filter("action = 'load'")).groupBy(*day).agg(
+        F.count("*").alias("left_files"), F.sum("size").alias("left_bytes"))
+    days = manifest_summary(listing, start, end).join(waiting, day, "left")
+    ready = F.col("status") == "ready"
+    total = lambda column, name: F.coalesce(F.sum(F.when(ready, F.col(column))), F.lit(0)).alias(name)
+    return days.groupBy("account_id", "export_type").agg(
+        *(F.count_if(F.col("status") == s).alias(f"{s}_days") for s in ("ready", "no_success", "no_parquet")),
+        total("parquet_files", "files"), total("parquet_bytes", "bytes"),
+        total("left_files", "left_files"), total("left_bytes", "left_bytes"))

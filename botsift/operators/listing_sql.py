@@ -33,3 +33,16 @@ WITH k AS (SELECT key, arg_max(size, (loaded_at, size)) AS known FROM load_ledge
 SELECT l.key, l.size, CASE WHEN k.known = l.size THEN 'skip' ELSE 'load' END AS action
 FROM export_listing l LEFT JOIN k ON l.key = k.key WHERE suffix(l.key, '.parquet')
 """
+
+EXPORT_BACKLOG_SQL = rf"""
+WITH m AS ({MANIFEST_SUMMARY_SQL}), p AS ({PLAN_INGEST_SQL}),
+w AS (SELECT TRY_CAST(regexp_extract(key, '{_KEY}', 1) AS BIGINT) AS account_id, regexp_extract(key, '{_KEY}', 2) AS export_type,
+        TRY_CAST(regexp_extract(key, '{_KEY}', 3) AS DATE) AS day, size
+      FROM p WHERE action = 'load' AND regexp_matches(key, '{_KEY}')),
+l AS (SELECT account_id, export_type, count(*) AS left_files, sum(size) AS left_bytes
+      FROM w JOIN m USING (account_id, export_type, day) WHERE status = 'ready' GROUP BY ALL)
+SELECT account_id, export_type, count_if(status = 'ready') AS ready_days, count_if(status = 'no_success') AS no_success_days,
+  count_if(status = 'no_parquet') AS no_parquet_days, sum(parquet_files) AS files, sum(parquet_bytes) AS bytes,
+  coalesce(any_value(left_files), 0) AS left_files, coalesce(any_value(left_bytes), 0) AS left_bytes
+FROM m LEFT JOIN l USING (account_id, export_type) GROUP BY ALL
+"""

@@ -11,13 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from botsift import tables
+
 DEFAULT_ORDER = ("process_timestamp", "export_date", "variation_id")
 
 
 def new_rows(raw: DataFrame, canonical: DataFrame, key: str = "event_uuid") -> DataFrame:
     """Raw rows whose key is NULL or absent from ``canonical``; repeats all kept."""
     keys = canonical.select(key).filter(F.col(key).isNotNull())
-    return raw.join(keys, key, "left_anti")
+    # Rows without a key need no join, in which they would all meet in one task.
+    return raw.filter(F.col(key).isNotNull()).join(keys, key, "left_anti").select(*raw.columns).unionByName(
+        raw.filter(F.col(key).isNull()))
 
 
 def first_per_key(df: DataFrame, key: str = "event_uuid", order=DEFAULT_ORDER) -> DataFrame:
@@ -40,3 +44,15 @@ def merge_insert_new(canonical: DataFrame, raw: DataFrame, key: str = "event_uui
     """
     candidates = first_per_key(raw, key, order) if dedupe_source else raw
     return new_rows(candidates, canonical, key)
+
+
+def merge_into(target: str, raw: DataFrame, key: str = "event_uuid", dedupe_source: bool = False,
+               order=DEFAULT_ORDER) -> DataFrame:
+    """Append the new rows of ``raw`` to the canonical Parquet table at ``target``; return the rows that were added.
+
+    Merging the same rows again adds only those without a key.
+    """
+    canonical = raw.sparkSession.read.parquet(target)
+    inserted = tables.materialize(merge_insert_new(canonical, raw, key, dedupe_source, order), "inserted")
+    inserted.write.mode("append").parquet(target)
+    return inserted

@@ -4,15 +4,16 @@
 
 1. append the raw export rows to a staging table partitioned by ingestion
    day (a plain append; reruns are visible there, not in the canonical table),
-2. insert-only merge into the canonical table by ``event_uuid``,
-3. write the merged canonical table partitioned by event date and clustered
-   by experiment key,
-4. validate it: daily counts against the vendor's reported counts, days of
-   the range without rows, and rows per experiment key.
+2. find the rows that the canonical table lacks, by ``event_uuid``,
+3. append them to it, partitioned by event date and clustered by experiment
+   key; rows already stored are neither changed nor rewritten,
+4. store three checks of the table: daily counts against the vendor's reported
+   counts, days of the range without rows, and rows per experiment key.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,28 +34,36 @@ class CanonicalLoad:
     coverage: DataFrame
 
 
-def load_files_to_canonical(spark: SparkSession, raw_root: str, canonical: DataFrame, work: str,
+def store(rows: DataFrame, target: str) -> int:
+    """Append decision rows to a canonical table in its layout, or start one; return its row count."""
+    return sinks.write_clustered(quality.with_event_date(rows), target, "event_date", ("experiment_key",),
+                                 tiebreak="event_uuid", mode="append")
+
+
+def load_files_to_canonical(spark: SparkSession, raw_root: str, canonical: str, work: str,
                             reported: DataFrame, start=dates.WINDOW_START, end=dates.WINDOW_END,
                             ingest_date=None) -> CanonicalLoad:
-    """Load the Parquet files under ``raw_root`` into a new version of ``canonical``.
+    """Load the Parquet files under ``raw_root`` into the table at ``canonical`` (see :func:`store`).
 
-    ``work`` is a fresh folder that receives the staging table and the new
-    canonical table. The merge inserts raw rows whose UUID is NULL or not in
-    ``canonical``; existing rows are kept unchanged.
+    ``work`` is a folder that receives the staging table ``staging`` and one new
+    folder of checks per load, ``checks-<id>``.
     """
     raw = spark.read.option("mergeSchema", "true").parquet(raw_root)
     sinks.load_append(raw, f"{work}/staging", ingest_date)
-    inserted = tables.materialize(merge.merge_insert_new(canonical, raw.select(*canonical.columns)), "inserted")
-    merged = canonical.unionByName(inserted)
-    sinks.write_clustered(quality.with_event_date(merged), f"{work}/canonical", "event_date",
-                          ("experiment_key",), tiebreak="event_uuid")
-    table = spark.read.parquet(f"{work}/canonical")
-    stored = table.select("account_id", F.lit("decisions").alias("export_type"), "event_uuid", "event_timestamp")
-    return CanonicalLoad(
-        table=table,
-        inserted=inserted.count(),
-        reconciliation=quality.reconcile_daily_counts(
-            stored, reported.filter(F.col("export_type") == "decisions"), start, end),
-        missing_days=quality.missing_dates(table, start, end),
-        coverage=quality.experiment_coverage(table),
-    )
+    stored = spark.read.parquet(canonical)
+    columns = [c for c in stored.columns if c != "event_date"]
+    inserted = tables.materialize(merge.merge_insert_new(stored.select(*columns), raw.select(*columns)), "inserted")
+    store(inserted, canonical)
+
+    table = spark.read.parquet(canonical)
+    decisions = table.select("account_id", F.lit("decisions").alias("export_type"), "event_uuid", "event_timestamp")
+    checks = {
+        "reconciliation": quality.reconcile_daily_counts(
+            decisions, reported.filter(F.col("export_type") == "decisions"), start, end),
+        "missing_days": quality.missing_dates(table, start, end),
+        "coverage": quality.experiment_coverage(table),
+    }
+    folder = f"{work}/checks-{uuid.uuid4().hex}"
+    for name, check in checks.items():
+        check.write.parquet(f"{folder}/{name}")
+    return CanonicalLoad(table, inserted.count(), **{name: spark.read.parquet(f"{folder}/{name}") for name in checks})

@@ -10,10 +10,14 @@ new folder and the ledger decides which batches belong to the table.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
+import re
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,8 +26,6 @@ from botsift.functions import dates
 from botsift.operators import listing
 from botsift.sources import files
 
-MIN_PARQUET_BYTES = 40
-
 
 def load_append(df: DataFrame, target: str, ingest_date=None) -> int:
     """Append ``df`` to a table partitioned by ingestion day; return its row count.
@@ -62,21 +64,22 @@ def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
 
 def write_clustered(df: DataFrame, target: str, partition_col: str = "event_date",
                     cluster_by=("experiment_key",), tiebreak: str | None = None,
-                    max_records_per_file: int = 5_000_000) -> int:
+                    max_records_per_file: int = 5_000_000, mode: str = "errorifexists") -> int:
     """Write ``df`` partitioned by ``partition_col`` and sorted by ``cluster_by`` in each file.
 
     Range partitioning on ``(partition_col, *cluster_by, tiebreak)`` spreads
     a large day, or a hot key inside a day, over many tasks while keeping
     each task's rows in one contiguous key range; each file is then sorted
     so Parquet min/max statistics prune reads by the cluster key. Returns the
-    written row count.
+    table's row count. The number of tasks follows the size of the rows, up to
+    ``spark.sql.shuffle.partitions``. With ``mode="append"`` the rows join an
+    existing table of the same layout.
     """
     spark = df.sparkSession
     order = [partition_col, *cluster_by] + ([tiebreak] if tiebreak else [])
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in order]) \
+    laid_out = df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in order]) \
         .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
-    (laid_out.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
+    (laid_out.write.mode(mode).option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(partition_col).parquet(target))
     return spark.read.parquet(target).count()
 
@@ -100,6 +103,9 @@ def compact_files(spark: SparkSession, source: str, target: str, target_mb: int
 # Incremental, resumable loads
 # ---------------------------------------------------------------------------
 
+#: What a failed read or write raises, depending on where it fails.
+FAILED_JOB = (PySparkException, Py4JJavaError)
+
 LEDGER_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("size", T.LongType()),
@@ -108,12 +114,6 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("batch_id", T.StringType()),
 ])
 
-OUTCOME_SCHEMA = T.StructType([
-    T.StructField("key", T.StringType()),
-    T.StructField("size", T.LongType()),
-    T.StructField("status", T.StringType()),
-])
-
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     if not files.exists(spark, ledger):
@@ -122,47 +122,49 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
 
 
 def _readable(batches, root: str):
+    import pyarrow as pa
     import pyarrow.parquet as pq
 
+    fs, base = files.arrow_fs(root)
+
+    def opens(key: str) -> bool:
+        try:
+            pq.read_metadata(f"{base}/{key}", filesystem=fs)
+            return True
+        except PermissionError:
+            raise
+        except (pa.ArrowException, OSError):
+            return False
+
     for pdf in batches:
-        ok = []
-        for key in pdf["key"]:
-            try:
-                pq.read_metadata(f"{root}/{key}" if root else key)
-                ok.append(True)
-            except Exception:
-                ok.append(False)
-        yield pdf.assign(readable=ok)
-
-
-def check_footers(candidates: DataFrame, root: str | None) -> DataFrame:
-    """Add ``readable``: the file's Parquet footer can be read (or, without ``root``,
-    its listed size can hold one). Footers are read in parallel by the tasks."""
-    if root is None:
-        return candidates.withColumn("readable", F.col("size") >= MIN_PARQUET_BYTES)
-    local = root[len("file:"):] if root.startswith("file:") else root
+        yield pdf.assign(readable=[opens(key) for key in pdf["key"]])
+
+
+def check_footers(candidates: DataFrame, root: str) -> DataFrame:
+    """Add ``readable``: the file exists and its Parquet footer can be read. Tasks read the footers in parallel.
+
+    A missing permission is an error, not an unreadable file.
+    """
     schema = T.StructType(candidates.schema.fields + [T.StructField("readable", T.BooleanType())])
-    return candidates.mapInPandas(lambda it: _readable(it, local.rstrip("/")), schema)
+    return candidates.mapInPandas(lambda it: _readable(it, root), schema)
 
 
-def ingest_incremental(spark: SparkSession, manifest: DataFrame, ledger: str, target: str | None = None,
-                       root: str | None = None, batch_size: int = 500, dry_run: bool = False) -> DataFrame:
+def ingest_incremental(spark: SparkSession, manifest: DataFrame, ledger: str, target: str, root: str,
+                       batch_size: int = 500, dry_run: bool = False) -> DataFrame:
     """Load new or changed files in batches and record every outcome in the ledger.
 
     ``manifest`` lists ``(key, size)``; a key whose latest successful ledger
-    row has the same size is ``skipped``. The rest are footer-checked in
-    parallel: unreadable files are ``failed``, readable ones are read from
-    ``root/key`` in batches of at most ``batch_size`` files and appended to
-    ``target/batch_id=<id>``, and the outcome rows are then appended to the
-    ledger. A batch whose read fails is retried file by file, so one bad
-    file fails alone. Without ``root`` no data is read and files are judged
-    by size only. A dry run writes nothing and reports planned files as
-    ``ok``. Returns ``(key, size, status)`` for every manifest file.
-
-    The ledger is the commit record: :func:`read_ingested` reads only
-    batches with ledger rows, so a stop between a batch write and its ledger
-    entry leaves an unreferenced folder, and the rerun loads those files
-    again without duplicating rows.
+    row has the same size is ``skipped``. The rest are read from ``root/key``
+    in batches of at most ``batch_size`` files of one folder layout and written
+    to ``target/batch_id=<id>``; files without a readable footer are ``failed``.
+    A batch that can't be read is halved until the damaged file stands alone.
+    Returns ``(key, size, status)`` for every manifest file. A dry run writes
+    nothing and reports planned files as ``ok``.
+
+    Each batch gets its ledger rows right after its write, and they are the
+    commit record: :func:`read_ingested` reads only batches with ledger rows.
+    A stop therefore costs at most one batch, whose folder stays unreferenced;
+    the rerun loads its files again without duplicating rows.
     """
     from botsift import tables
 
@@ -173,81 +175,67 @@ def ingest_incremental(spark: SparkSession, manifest: DataFrame, ledger: str, ta
     if dry_run:
         return skipped.unionByName(to_load.withColumn("status", F.lit("ok")))
 
-    checked = tables.materialize(check_footers(to_load, root), "ingest-footers")
-    failed = checked.filter(~F.col("readable")).select(
-        "key", "size", F.lit("failed").alias("status"), F.lit(None).cast("string").alias("batch_id"))
-    outcomes = [failed]
-    readable = checked.filter(F.col("readable")).select("key", "size").orderBy("key")
-    numbered = readable.rdd.zipWithIndex().map(
-        lambda pair: (pair[0]["key"], pair[0]["size"], pair[1] // batch_size)).toDF(
-        "key string, size long, _batch long")
-    numbered = tables.materialize(numbered, "ingest-batches")
-    batch, current = [], None
-    for row in numbered.orderBy("_batch", "key").toLocalIterator():
-        if current is not None and row["_batch"] != current:
-            outcomes.append(_load_batch(spark, batch, root, target))
-            batch = []
-        current = row["_batch"]
-        batch.append((row["key"], row["size"]))
-    if batch:
-        outcomes.append(_load_batch(spark, batch, root, target))
-    result = outcomes[0]
-    for o in outcomes[1:]:
-        result = result.unionByName(o)
-    result = tables.materialize(result, "ingest-outcome")
-    _append_ledger(result.filter(F.col("status") != "skipped"), ledger)
-    return skipped.unionByName(result.select("key", "size", "status"))
-
-
-def _load_batch(spark: SparkSession, batch: list[tuple[str, int]], root: str | None,
-                target: str | None) -> DataFrame:
-    """Load one batch; return its outcome rows with the batch id."""
-    batch_id = uuid.uuid4().hex
-    statuses = {key: "ok" for key, _ in batch}
-    if root is not None and target is not None:
-        paths = [f"{root.rstrip('/')}/{key}" for key, _ in batch]
+    run = f"load-{uuid.uuid4().hex}"
+    checked = tables.materialize(check_footers(to_load, files.qualify(spark, root)), "ingest-footers")
+    _append_ledger(checked.filter(~F.col("readable")), ledger, "failed", f"{run}-unreadable")
+    # Folder names without their values; files of one layout yield the same columns.
+    layout = F.regexp_replace("key", "=[^/]*|[^/]*$", "").alias("layout")
+    waiting = checked.filter("readable").select(layout, "key", "size").orderBy("layout", "key").toLocalIterator()
+    for layout, same in itertools.groupby(waiting, key=lambda row: row["layout"]):
+        while batch := [(row["key"], row["size"]) for row in itertools.islice(same, batch_size)]:
+            _load_batch(spark, batch, root, target, ledger, run)
+    outcome = read_ledger(spark, ledger).filter(F.col("batch_id").startswith(run)).select("key", "size", "status")
+    return skipped.unionByName(outcome)
+
+
+def _load_batch(spark: SparkSession, batch: list[tuple[str, int]], root: str, target: str, ledger: str, run: str) -> None:
+    """Write one batch and then its ledger rows; a batch that fails is halved."""
+    batch_id = f"{run}-{uuid.uuid4().hex[:12]}"
+    # Characters that would make a path a pattern are taken as they are.
+    paths = [re.sub(r"([\[\]{}*?\\])", r"\\\1", f"{root.rstrip('/')}/{key}") for key, _ in batch]
+    status = "ok"
+    try:
         # Values that stand in folder names become columns, and files may differ in their columns.
-        reader = spark.read.option("basePath", root).option("mergeSchema", "true")
-        try:
-            reader.parquet(*paths).write.parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
-        except Exception:
-            batch_id = uuid.uuid4().hex
-            good = []
-            for (key, _), path in zip(batch, paths):
-                try:
-                    # Reads every page; a count would only read the footer.
-                    reader.parquet(path).write.format("noop").mode("overwrite").save()
-                    good.append(path)
-                except Exception:
-                    statuses[key] = "failed"
-            if good:
-                reader.parquet(*good).write.parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
-    rows = [(key, size, statuses[key], batch_id) for key, size in batch]
-    return spark.createDataFrame(rows, "key string, size long, status string, batch_id string")
-
-
-def _append_ledger(outcome: DataFrame, ledger: str) -> None:
+        rows = spark.read.option("basePath", root).option("mergeSchema", "true").parquet(*paths)
+        named = set(re.findall("([^/=]+)=", batch[0][0]))
+        wide = {c: F.col(f"`{c}`").cast("long") for c, kind in rows.dtypes if c in named and kind == "int"}
+        rows.withColumns(wide).write.parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+    except FAILED_JOB:
+        if len(batch) > 1:
+            middle = len(batch) // 2
+            _load_batch(spark, batch[:middle], root, target, ledger, run)
+            _load_batch(spark, batch[middle:], root, target, ledger, run)
+            return
+        if _decodes(spark, paths[0]):
+            raise  # the file is fine, so the target is not
+        status = "failed"
+    _append_ledger(spark.createDataFrame(batch, "key string, size long"), ledger, status, batch_id)
+
+
+def _decodes(spark: SparkSession, path: str) -> bool:
+    """All pages of the file can be read; a count would only read the footer."""
+    try:
+        spark.read.parquet(path).write.format("noop").mode("overwrite").save()
+        return True
+    except FAILED_JOB:
+        return False
+
+
+def _append_ledger(done: DataFrame, ledger: str, status: str, batch_id: str) -> None:
     now = dt.datetime.now(dt.timezone.utc)
-    rows = outcome.select(
-        "key", "size", "status", F.lit(now).alias("loaded_at"),
-        F.coalesce(F.col("batch_id"), F.lit("none")).alias("batch_id"))
-    rows.write.mode("append").parquet(ledger)
+    done.select("key", "size", F.lit(status).alias("status"), F.lit(now).alias("loaded_at"),
+                F.lit(batch_id).alias("batch_id")).coalesce(1).write.mode("append").parquet(ledger)
 
 
 def read_ingested(spark: SparkSession, target: str, ledger: str) -> DataFrame:
     """Rows of the batches the ledger records as loaded; unrecorded folders are ignored."""
-    recorded = (read_ledger(spark, ledger).filter(F.col("status") == "ok")
-                .select("batch_id").distinct().collect())
-    folders = [f"{target.rstrip('/')}/batch_id={r.batch_id}" for r in recorded]
-    folders = [f for f in folders if files.exists(spark, f)]
-    if not folders:
-        raise FileNotFoundError(f"no recorded batches under {target}")
-    return spark.read.option("basePath", target).option("mergeSchema", "true").parquet(*folders)
-
-
-def sync_export_files(spark: SparkSession, listing_df: DataFrame, ledger: str, start=dates.WINDOW_START,
-                      end=dates.WINDOW_END, root: str | None = None, target: str | None = None,
-                      batch_size: int = 500, dry_run: bool = False) -> DataFrame:
+    recorded = read_ledger(spark, ledger).filter(F.col("status") == "ok").select("batch_id").distinct()
+    return spark.read.option("mergeSchema", "true").parquet(target).join(recorded, "batch_id", "left_semi")
+
+
+def sync_export_files(spark: SparkSession, listing_df: DataFrame, ledger: str, target: str, root: str,
+                      start=dates.WINDOW_START, end=dates.WINDOW_END, batch_size: int = 500,
+                      dry_run: bool = False) -> DataFrame:
     """Load the committed export days of every account and type in a range.
 
     Candidates are Parquet files under day folders that hold a ``_SUCCESS``
