@@ -27,3 +27,7 @@ def manifest_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def plan_ingest(spark: SparkSession, root: str) -> DataFrame:
     return L.plan_ingest(_listing(spark, root), tables.load(spark, root, "load_ledger"))
+
+
+def export_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return L.export_backlog(_listing(spark, root), tables.load(spark, root, "load_ledger"))

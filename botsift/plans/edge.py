@@ -18,34 +18,28 @@ from botsift.functions.rules import Rule
 from botsift.operators import reach as R
 from botsift.operators import traffic as T
 
-MAX_RULES = 10_000
-
 RULE_FRESHNESS_AS_OF = dt.date(2025, 11, 30)
 RULE_STALE_DAYS = 60
 
 
 def load_rules(rule_table: DataFrame, enabled_only: bool = True) -> list[tuple[int, Rule]]:
-    """The rule table as ordered ``(rule_id, Rule)`` pairs, checked to be small."""
-    rows = rule_table
-    if enabled_only:
-        rows = rows.filter(F.col("enabled"))
-    n = rows.count()
-    if n > MAX_RULES:
-        raise ValueError(f"rule table has {n} rows; at most {MAX_RULES} can be compiled")
+    """The rule table, written by people, as ordered ``(rule_id, Rule)`` pairs."""
+    rows = rule_table.filter(F.col("enabled")) if enabled_only else rule_table
     ordered = rows.orderBy("priority", "rule_id").select("rule_id", "field", "family", "pattern").collect()
     return [(r.rule_id, Rule(r.field, r.family, r.pattern)) for r in ordered]
 
 
-def winning_rule(rule_list: list[tuple[int, Rule]]):
-    """Column: ``rule_id`` of the first enabled rule matching a normalized row."""
+def winning_rule(rule_list: list[tuple[int, Rule]], family: bool = False):
+    """Column: ``rule_id``, or else ``family``, of the first rule matching a normalized row."""
     from botsift.functions.regex import to_java
 
     fields = {"ua": F.col("ua"), "ref": F.col("ref")}
     expr = None
     for rule_id, rule in rule_list:
         cond = fields[rule.field].rlike("(?i)" + to_java(rule.pattern))
-        expr = F.when(cond, F.lit(rule_id)) if expr is None else expr.when(cond, F.lit(rule_id))
-    return expr if expr is not None else F.lit(None).cast("bigint")
+        value = F.lit(rule.family if family else rule_id)
+        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+    return expr if expr is not None else F.lit(None).cast("string" if family else "bigint")
 
 
 def rule_hits(traffic: DataFrame, rule_table: DataFrame) -> DataFrame:

@@ -83,58 +83,65 @@ FLAT_LIKELY_SQL = (
 )
 
 
-def _family_report(family_sql: str, gate: str, pre: str) -> str:
+def _reach(keys: str, rows: str) -> str:
+    """Per group of ``keys``: totals over its visitor-months, which are formed first, then over its visitors."""
     return f"""
-WITH base AS (SELECT * FROM {TRAFFIC_SQL} t WHERE day BETWEEN {WINDOW} {pre}),
-labelled AS (SELECT *, {family_sql} AS bot_family FROM base),
-bots AS (SELECT * FROM labelled WHERE bot_family IS NOT NULL {gate})
-SELECT bot_family,
-  CAST(count(DISTINCT visitor_id || '|' || CAST(month_start AS VARCHAR)) AS BIGINT) AS visitor_months_impacted,
-  CAST(count(DISTINCT visitor_id) AS BIGINT) AS distinct_visitors_bw,
-  CAST(count(*) AS BIGINT) AS rows_flagged,
-  CAST(count_if(source = 'decisions') AS BIGINT) AS rows_decisions,
-  CAST(count_if(source = 'events') AS BIGINT) AS rows_events,
-  CAST(count(DISTINCT CASE WHEN source = 'decisions' THEN visitor_id || '|' || CAST(month_start AS VARCHAR) END) AS BIGINT) AS vm_decisions,
-  CAST(count(DISTINCT CASE WHEN source = 'events' THEN visitor_id || '|' || CAST(month_start AS VARCHAR) END) AS BIGINT) AS vm_events,
-  CAST(count(DISTINCT CASE WHEN source = 'decisions' THEN visitor_id END) AS BIGINT) AS visitors_decisions,
-  CAST(count(DISTINCT CASE WHEN source = 'events' THEN visitor_id END) AS BIGINT) AS visitors_events,
-  min(ts) AS first_seen, max(ts) AS last_seen,
-  array_to_string(list_slice(list_sort(list_distinct(list(ua))), 1, 3), ' | ') AS sample_uas
-FROM bots GROUP BY bot_family
-ORDER BY visitor_months_impacted DESC, bot_family
+SELECT {keys}, CAST(sum(n) AS BIGINT) AS n, CAST(sum(n_d) AS BIGINT) AS n_d, CAST(sum(n - n_d) AS BIGINT) AS n_e,
+  CAST(coalesce(sum(months) FILTER (visitor_id IS NOT NULL), 0) AS BIGINT) AS vm,
+  CAST(coalesce(sum(months_d) FILTER (visitor_id IS NOT NULL), 0) AS BIGINT) AS vm_d,
+  CAST(coalesce(sum(months_e) FILTER (visitor_id IS NOT NULL), 0) AS BIGINT) AS vm_e,
+  count(visitor_id) AS v, count(visitor_id) FILTER (months_d > 0) AS v_d, count(visitor_id) FILTER (months_e > 0) AS v_e,
+  min(lo) AS lo, max(hi) AS hi
+FROM (
+  SELECT {keys}, visitor_id, count(*) AS months, count_if(n_d > 0) AS months_d, count_if(n_d < n) AS months_e,
+    sum(n) AS n, sum(n_d) AS n_d, min(lo) AS lo, max(hi) AS hi
+  FROM (
+    SELECT {keys}, visitor_id, month_start, count(*) AS n, count_if(source = 'decisions') AS n_d, min(ts) AS lo, max(ts) AS hi
+    FROM ({rows}) GROUP BY ALL)
+  GROUP BY ALL)
+GROUP BY ALL"""
+
+
+_IN_WINDOW = f"SELECT * FROM {TRAFFIC_SQL} t WHERE day BETWEEN {WINDOW}"
+
+
+def _labelled(family_sql: str, rows: str = _IN_WINDOW) -> str:
+    return f"SELECT *, {family_sql} AS bot_family FROM ({rows})"
+
+
+def _family_report(bots: str) -> str:
+    return f"""
+WITH few AS (
+  SELECT bot_family, ua FROM (SELECT DISTINCT bot_family, ua FROM ({bots}))
+  QUALIFY row_number() OVER (PARTITION BY bot_family ORDER BY ua) <= 3),
+samples AS (SELECT bot_family, string_agg(ua, ' | ' ORDER BY ua) AS sample_uas FROM few GROUP BY bot_family)
+SELECT bot_family, vm AS visitor_months_impacted, v AS distinct_visitors_bw, n AS rows_flagged, n_d AS rows_decisions,
+  n_e AS rows_events, vm_d AS vm_decisions, vm_e AS vm_events, v_d AS visitors_decisions, v_e AS visitors_events,
+  lo AS first_seen, hi AS last_seen, sample_uas
+FROM ({_reach("bot_family", bots)}) JOIN samples USING (bot_family)
+ORDER BY vm DESC, bot_family
 """
 
 
-FAMILY_REPORT_FULL_SQL = _family_report(FULL_FAMILY_SQL, "AND ua <> ''", "")
-FAMILY_REPORT_COMPACT_SQL = _family_report(COMPACT_FAMILY_SQL, "", "AND visitor_id IS NOT NULL")
+_FULL_BOTS = f"SELECT * FROM ({_labelled(FULL_FAMILY_SQL)}) WHERE bot_family IS NOT NULL AND ua <> ''"
+_COMPACT_BOTS = f"SELECT * FROM ({_labelled(COMPACT_FAMILY_SQL)}) WHERE bot_family IS NOT NULL AND visitor_id IS NOT NULL"
+
+FAMILY_REPORT_FULL_SQL = _family_report(_FULL_BOTS)
+FAMILY_REPORT_COMPACT_SQL = _family_report(_COMPACT_BOTS)
 
 TOP_USER_AGENTS_PER_FAMILY_SQL = f"""
-WITH base AS (SELECT * FROM {TRAFFIC_SQL} t WHERE day BETWEEN {WINDOW}),
-bots AS (SELECT * FROM (SELECT *, {FULL_FAMILY_SQL} AS bot_family FROM base) WHERE bot_family IS NOT NULL AND ua <> ''),
-per_ua AS (
-  SELECT bot_family, ua AS user_agent, CAST(count(*) AS BIGINT) AS hits,
-         CAST(count(DISTINCT visitor_id || '|' || CAST(month_start AS VARCHAR)) AS BIGINT) AS visitor_months
-  FROM bots GROUP BY bot_family, ua)
-SELECT bot_family, user_agent, hits, visitor_months FROM (
-  SELECT *, row_number() OVER (PARTITION BY bot_family ORDER BY visitor_months DESC, hits DESC, user_agent) AS rn
-  FROM per_ua) WHERE rn <= 50
+SELECT bot_family, ua AS user_agent, n AS hits, vm AS visitor_months FROM ({_reach("bot_family, ua", _FULL_BOTS)})
+QUALIFY row_number() OVER (PARTITION BY bot_family ORDER BY vm DESC, n DESC, ua) <= 50
 """
 
 FLAT_BOT_USER_AGENTS_SQL = f"""
-WITH base AS (SELECT * FROM {TRAFFIC_SQL} t WHERE day BETWEEN {WINDOW})
-SELECT ua AS user_agent, CAST(count(*) AS BIGINT) AS hits,
-  CAST(count(DISTINCT visitor_id || '|' || CAST(month_start AS VARCHAR)) AS BIGINT) AS visitor_months,
-  min(ts) AS first_seen, max(ts) AS last_seen
-FROM base WHERE {FLAT_LIKELY_SQL}
-GROUP BY ua ORDER BY visitor_months DESC, hits DESC, user_agent LIMIT 2000
+SELECT ua AS user_agent, n AS hits, vm AS visitor_months, lo AS first_seen, hi AS last_seen
+FROM ({_reach("ua", f"{_IN_WINDOW} AND {FLAT_LIKELY_SQL}")})
+ORDER BY vm DESC, n DESC, ua LIMIT 2000
 """
 
 DISTINCT_REACH_SQL = f"""
-WITH base AS (SELECT * FROM {TRAFFIC_SQL} t WHERE day BETWEEN {WINDOW})
-SELECT bot_family,
-  CAST(count(DISTINCT visitor_id || '|' || CAST(month_start AS VARCHAR)) AS BIGINT) AS visitor_months,
-  CAST(count(DISTINCT visitor_id) AS BIGINT) AS visitors, CAST(count(*) AS BIGINT) AS rows
-FROM (SELECT *, {FULL_FAMILY_SQL} AS bot_family FROM base) GROUP BY bot_family
+SELECT bot_family, vm AS visitor_months, v AS visitors, n AS rows FROM ({_reach("bot_family", _labelled(FULL_FAMILY_SQL))})
 """
 
 SOURCE_BREAKDOWN_SQL = f"""

@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 TABLES = (
     "decisions", "tracked_events", "export_listing", "load_ledger", "reported_counts",
     "export_lines", "http_requests", "html_responses", "ua_rules",
+    "request_visitors", "rule_candidates",
 )
 
 

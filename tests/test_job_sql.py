@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from botsift.jobs import edge, listing, quality
+from botsift.jobs import edge, impact, listing, quality
 from botsift.operators import listing_sql, quality_sql, verdict_sql
+from botsift.plans import impact_sql
+from botsift.plans.impact import chi_square_tail
 from conftest import assert_same_rows, data_dir, duck
 
 CASES = [
@@ -25,6 +27,12 @@ CASES = [
     (quality.duplicate_uuid_audit, quality_sql.DUPLICATE_UUID_AUDIT_SQL),
     (listing.manifest_summary, listing_sql.MANIFEST_SUMMARY_SQL),
     (listing.plan_ingest, listing_sql.PLAN_INGEST_SQL),
+    (listing.export_backlog, listing_sql.EXPORT_BACKLOG_SQL),
+    (impact.bot_free_experiment_metrics, impact_sql.BOT_FREE_EXPERIMENT_METRICS_SQL),
+    (impact.edge_rule_experiment_impact, impact_sql.EDGE_RULE_EXPERIMENT_IMPACT_SQL),
+    (impact.single_hit_agents, impact_sql.SINGLE_HIT_AGENTS_SQL),
+    (impact.rule_candidate_coverage, impact_sql.RULE_CANDIDATE_COVERAGE_SQL),
+    (impact.rule_list_change, impact_sql.RULE_LIST_CHANGE_SQL),
 ]
 
 
@@ -33,3 +41,17 @@ CASES = [
 def test_job_matches_sql(spark, root_name, job, query):
     root = data_dir(root_name)
     assert_same_rows(job(spark, root), duck(root).execute(query).df())
+
+
+@pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
+def test_variation_balance(spark, root_name):
+    root = data_dir(root_name)
+    found = impact.bot_variation_balance(spark, root).drop("p_value")
+    assert_same_rows(found, duck(root).execute(impact_sql.BOT_VARIATION_BALANCE_SQL).df())
+
+
+def test_chi_square_tail_at_known_points(spark):
+    """Critical values as printed in statistical tables."""
+    points = spark.createDataFrame([(3.841459, 1, 0.05), (5.991465, 2, 0.05), (11.344867, 3, 0.01), (18.307038, 10, 0.05), (0.0, 1, 1.0)],
+                                   "chi2 double, dof long, p double")
+    assert all(abs(r.p - r.found) < 1e-7 for r in points.withColumn("found", chi_square_tail("chi2", "dof")).collect())
