@@ -16,12 +16,14 @@ from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 import math
 import re
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -32,14 +34,14 @@ KEPT_WORDS = 1_000_000
 
 
 class _Words(dict):
-    """Word to ids, filled on first use."""
+    """Word to its ids as the bytes of 32-bit numbers, filled on first use."""
 
     def __init__(self, encode):
         super().__init__()
         self.encode = encode
 
     def __missing__(self, word):
-        self[word] = ids = tuple(self.encode(word))
+        self[word] = ids = np.array(self.encode(word), np.int32).tobytes()
         return ids
 
 
@@ -69,6 +71,8 @@ class PieceCodec:
         self.left_edge = {piece: self._edge(piece, 0) for piece in reached}
         self.follows = functools.lru_cache(300_000)(self.may_follow)
         self.words = _Words(self._encode_word)
+        self.end = np.array([self.end_id], np.int32).tobytes()
+        self.texts = np.array(self.text, object)
 
     def _edge(self, piece: str, side: int) -> list[tuple[str, float]]:
         """The parts that stand at one end of ``piece`` while it is merged, each with the score that ends it."""
@@ -143,18 +147,20 @@ class PieceCodec:
             at -= len(pieces[-1])
         return self._to_ids(reversed(pieces))
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> bytes:
+        """Ids of a whole text as the bytes of 32-bit numbers, so that a word costs one step, not one per id."""
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
         words = text.split(" ") if text else []
         if "" in words or text and SPACE in text:  # runs of spaces stay together
             words = [w[1:] for w in _WORD.findall(SPACE + text.replace(" ", SPACE))]
-        return [i for ids in map(self.words.__getitem__, words) for i in ids] + [self.end_id]
+        return b"".join(map(self.words.__getitem__, words)) + self.end
 
-    def decode(self, ids) -> str:
-        """Text of ``ids``. Bytes that are no UTF-8 become replacement characters."""
-        joined = b"".join(map(self.text.__getitem__, ids))
-        return joined.removeprefix(b" ").decode("utf-8", "replace")
+    def decode(self, rows: pa.Array) -> list[str]:
+        """Text of each list of ids. Bytes that are no UTF-8 become replacement characters."""
+        pieces = self.texts[rows.flatten().to_numpy(zero_copy_only=False)].tolist()
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(rows), 0).to_pylist()])
+        return [b"".join(pieces[a:b]).removeprefix(b" ").decode("utf-8", "replace") for a, b in itertools.pairwise(ends)]
 
 
 @functools.lru_cache(2)
@@ -173,9 +179,9 @@ def encode(df: DataFrame, model_file: str, text: str = "text", ids: str = "ids")
     @F.arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
         model = codec(model_file)
-        rows = [np.array(model.encode(t), np.int32) for t in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *rows]))
+        rows = [model.encode(t) for t in texts.to_pylist()]
+        ends = np.cumsum([0, *map(len, rows)]) // 4
+        return pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(rows), np.int32))
 
     return df.withColumn(ids, run(F.col(f"`{text}`")))
 
@@ -185,7 +191,6 @@ def decode(df: DataFrame, model_file: str, ids: str = "ids", text: str = "decode
 
     @F.arrow_udf("string")
     def run(rows: pa.Array) -> pa.Array:
-        model = codec(model_file)
-        return pa.array([model.decode(r or ()) for r in rows.to_pylist()], pa.string())
+        return pa.array(codec(model_file).decode(rows), pa.string())
 
     return df.withColumn(text, run(F.col(f"`{ids}`")))
