@@ -3,7 +3,9 @@
 A byte-level tokenizer first cuts a text into pre-tokens (words with their
 leading space, numbers, punctuation, white space) and then splits each by
 itself. So the number of pieces is found once per distinct pre-token, joined to
-the pre-tokens of each document and summed; no document's ids are ever built.
+the pre-token frequencies of each document and summed; no document's ids are
+ever built. Each worker keeps the pre-tokens it has met and joins in memory:
+shuffling the frequencies of all documents would move more than their texts.
 """
 
 from __future__ import annotations
