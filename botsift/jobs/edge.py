@@ -75,3 +75,8 @@ def learn_ua_bot_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def ua_classifier_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return classifier.held_out_accuracy(_requests(spark, root))
+
+
+def request_boundary_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Agents and requests that the bot patterns miss where their word edges were stored as backspaces."""
+    return V.boundary_audit(_requests(spark, root))

@@ -1,7 +1,8 @@
 """Quality and completeness jobs over a dataset folder.
 
-Inputs are ``decisions``, ``tracked_events`` and the vendor's
-``reported_counts``; the range is the default analysis window.
+Inputs are ``decisions``, ``tracked_events``, the vendor's ``reported_counts``
+and the lines of its JSON export, ``export_lines``; the range is the default
+analysis window.
 """
 
 from __future__ import annotations
@@ -10,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift import tables
-from botsift.operators import quality as Q
+from botsift.functions import dates
+from botsift.operators import json_profile, merge, quality as Q
+from botsift.sources import sinks
 
 
 def _decisions(spark: SparkSession, root: str) -> DataFrame:
@@ -50,3 +53,18 @@ def coverage_range_check(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_uuid_audit(spark: SparkSession, root: str) -> DataFrame:
     return Q.duplicate_uuid_audit(_decisions(spark, root))
+
+
+def apply_rerun_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Replace decisions by their latest re-exported version; write the table by event date and return it."""
+    rows = _decisions(spark, root).withColumn("event_date", dates.utc_date_from_micros(F.col("event_timestamp")))
+    of_type = lambda name: rows.where(F.col("export_type") == name)
+    target = tables.new_folder(spark, "corrected-decisions")
+    sinks.write_clustered(merge.apply_corrections(of_type("decisions"), of_type("decisions-rerun")), target)
+    return spark.read.parquet(target).select(
+        "event_uuid", "event_date", "export_type", "export_date", "process_timestamp", "variation_id")
+
+
+def jsonl_schema_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields the JSON-lines export has, and of which types, before a schema is settled."""
+    return json_profile.schema_profile(tables.load(spark, root, "export_lines"))

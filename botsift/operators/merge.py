@@ -1,7 +1,8 @@
-"""Insert-only merges of raw export rows into a canonical table, by event UUID.
+"""Merges of raw export rows into a canonical table, by event UUID.
 
 A raw row is new when its UUID is NULL or matches no canonical UUID; new
-rows are appended and existing rows are never changed. The merge is a
+rows are appended and existing rows are never changed. Only corrections
+replace rows: a re-exported row takes the place of all that share its UUID. A merge is a
 left anti-join, so it shuffles both sides by UUID once (or broadcasts the
 canonical keys when they are small) and never collects keys on the driver.
 """
@@ -25,8 +26,8 @@ def new_rows(raw: DataFrame, canonical: DataFrame, key: str = "event_uuid") -> D
 
 
 def first_per_key(df: DataFrame, key: str = "event_uuid", order=DEFAULT_ORDER) -> DataFrame:
-    """One row per non-NULL key, the first in ``order``; NULL-key rows all kept."""
-    order_cols: list[Column] = [F.col(c).asc_nulls_last() for c in order]
+    """One row per non-NULL key, the first in ``order`` (names, or columns with a direction); NULL-key rows all kept."""
+    order_cols: list[Column] = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
     keyed = df.filter(F.col(key).isNotNull())
     w = Window.partitionBy(key).orderBy(*order_cols)
     firsts = keyed.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
@@ -56,3 +57,18 @@ def merge_into(target: str, raw: DataFrame, key: str = "event_uuid", dedupe_sour
     inserted = tables.materialize(merge_insert_new(canonical, raw, key, dedupe_source, order), "inserted")
     inserted.write.mode("append").parquet(target)
     return inserted
+
+
+#: Latest export first.
+LATEST = ("export_date", "process_timestamp", "event_timestamp", "variation_id")
+
+
+def apply_corrections(canonical: DataFrame, reruns: DataFrame, key: str = "event_uuid", latest=LATEST) -> DataFrame:
+    """``canonical`` with the latest rerun row of each key in place of all rows that have that key.
+
+    Keys that ``canonical`` lacks are added by the same choice. Rerun rows
+    without a key are all added; every other row stays, repeats included.
+    Applying the same reruns again adds only the rows without a key.
+    """
+    order = [F.col(c).desc_nulls_last() for c in latest]
+    return new_rows(canonical, reruns, key).unionByName(first_per_key(reruns, key, order))

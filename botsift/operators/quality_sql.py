@@ -50,3 +50,14 @@ SELECT event_uuid, CAST(sum(n) AS BIGINT) AS occurrences, CAST(count(*) AS BIGIN
   list_sort(list_distinct(list(export_type))) AS export_types
 FROM v GROUP BY event_uuid HAVING sum(n) > 1
 """
+APPLY_RERUN_CORRECTIONS_SQL = f"""
+WITH d AS (SELECT *, {_DAY} AS event_date FROM decisions),
+reruns AS (SELECT *, row_number() OVER (PARTITION BY event_uuid ORDER BY export_date DESC, process_timestamp DESC,
+                                        event_timestamp DESC, variation_id DESC) AS place
+           FROM d WHERE export_type = 'decisions-rerun')
+SELECT event_uuid, event_date, export_type, export_date, process_timestamp, variation_id FROM reruns
+WHERE place = 1 OR event_uuid IS NULL
+UNION ALL
+SELECT event_uuid, event_date, export_type, export_date, process_timestamp, variation_id FROM d
+WHERE export_type = 'decisions' AND NOT EXISTS (SELECT 1 FROM reruns WHERE reruns.event_uuid = d.event_uuid)
+"""

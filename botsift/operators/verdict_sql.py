@@ -57,3 +57,10 @@ SELECT {FULL_FAMILY_SQL} AS bot_family, is_known_bot, CAST(count(*) AS BIGINT) A
   CAST(count_if(v) AS BIGINT) AS verified, CAST(count_if(low) AS BIGINT) AS low_score
 FROM r GROUP BY ALL
 """
+
+_LITERAL = UA_LOOKS_BOT_SQL.replace("\\b", "\\x08")
+REQUEST_BOUNDARY_AUDIT_SQL = f"""
+SELECT lower(replace({_UA}, chr(304), 'i' || chr(775))) AS ua, count(*) AS requests,
+  count(*) FILTER (WHERE {KNOWN_SQL} AND NOT ({BY_SCORE_SQL} OR {_LITERAL} OR {REF_LOOKS_PROXY_SQL})) AS lost
+FROM http_requests WHERE {UA_LOOKS_BOT_SQL} <> {_LITERAL} GROUP BY 1
+"""

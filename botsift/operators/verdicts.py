@@ -29,9 +29,11 @@ def header(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def ua_looks_bot(ua: Column | None = None) -> Column:
+def ua_looks_bot(ua: Column | None = None, boundary: str = "word") -> Column:
+    """``boundary="literal"`` reads the word edges of the patterns as backspace characters, as some copies of them have."""
     ua = header("user_agent") if ua is None else ua
-    tests = [rules.matches(ua, p, case_insensitive=True) for p in rules.REQUEST_UA_PATTERNS]
+    edge = {"word": r"\b", "literal": r"\x08"}[boundary]
+    tests = [rules.matches(ua, p.replace(r"\b", edge), case_insensitive=True) for p in rules.REQUEST_UA_PATTERNS]
     return reduce(lambda a, b: a | b, tests)
 
 
@@ -47,8 +49,8 @@ def by_score(threshold: int = SCORE_THRESHOLD) -> Column:
     return F.coalesce(score.isNotNull() & (score < threshold) & ~verified, F.lit(False))
 
 
-def is_known_bot(threshold: int = SCORE_THRESHOLD) -> Column:
-    return by_score(threshold) | ua_looks_bot() | ref_looks_proxy()
+def is_known_bot(threshold: int = SCORE_THRESHOLD, boundary: str = "word") -> Column:
+    return by_score(threshold) | ua_looks_bot(boundary=boundary) | ref_looks_proxy()
 
 
 def asset_path(marker: str = MARKER) -> Column:
@@ -68,22 +70,36 @@ def rule_substring(marker: str = MARKER) -> Column:
     return asset_path(marker) & named
 
 
-def flag_heuristic(requests: DataFrame) -> DataFrame:
+def flag_heuristic(requests: DataFrame, boundary: str = "word") -> DataFrame:
     return requests.select(
         "request_id",
-        ua_looks_bot().alias("ua_looks_bot"),
+        ua_looks_bot(boundary=boundary).alias("ua_looks_bot"),
         ref_looks_proxy().alias("ref_looks_proxy"),
     ).withColumn("is_known_bot", F.col("ua_looks_bot") | F.col("ref_looks_proxy"))
 
 
-def flag_scored(requests: DataFrame, threshold: int = SCORE_THRESHOLD) -> DataFrame:
+def flag_scored(requests: DataFrame, threshold: int = SCORE_THRESHOLD, boundary: str = "word") -> DataFrame:
     return requests.select(
         "request_id",
         by_score(threshold).alias("by_score"),
-        is_known_bot(threshold).alias("is_known_bot"),
+        is_known_bot(threshold, boundary).alias("is_known_bot"),
     )
 
 
+def boundary_audit(requests: DataFrame, threshold: int = SCORE_THRESHOLD) -> DataFrame:
+    """User agents that count as bots only if the patterns' edges are read as word edges.
+
+    One row per lower-cased agent: its ``requests``, and how many of them are
+    ``lost`` with the literal reading, as neither score nor referer gives them away.
+    """
+    agents = requests.groupBy(F.lower(header("user_agent")).alias("ua")).agg(
+        F.count("*").alias("requests"), F.count_if(~by_score(threshold) & ~ref_looks_proxy()).alias("lost"))
+    differs = ua_looks_bot(F.col("ua")) != ua_looks_bot(F.col("ua"), "literal")
+    # Behind a generator, the patterns run once per agent: a filter on them would move below the aggregate.
+    return (agents.withColumn("differs", F.explode(F.array(differs)))
+            .where("differs").drop("differs"))
+
+
 def asset_rule_scored(requests: DataFrame, marker: str = MARKER,
                       threshold: int = SCORE_THRESHOLD) -> DataFrame:
     return requests.select("request_id", rule_scored(marker, threshold).alias("flagged"))

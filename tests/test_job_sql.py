@@ -18,6 +18,8 @@ CASES = [
     (edge.request_bot_verdicts, verdict_sql.REQUEST_BOT_VERDICTS_SQL),
     (edge.asset_block_daily, verdict_sql.ASSET_BLOCK_DAILY_SQL),
     (edge.edge_rule_backtest, verdict_sql.EDGE_RULE_BACKTEST_SQL),
+    (edge.request_boundary_audit, verdict_sql.REQUEST_BOUNDARY_AUDIT_SQL),
+    (quality.apply_rerun_corrections, quality_sql.APPLY_RERUN_CORRECTIONS_SQL),
     (quality.derive_event_date, quality_sql.DERIVE_EVENT_DATE_SQL),
     (quality.daily_counts, quality_sql.DAILY_COUNTS_SQL),
     (quality.experiment_coverage, quality_sql.EXPERIMENT_COVERAGE_SQL),

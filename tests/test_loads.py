@@ -45,3 +45,12 @@ def test_ingest_resumes_after_a_stop_and_runs_dry(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "_append_ledger", append)
     assert run() == {"ok", "skipped"} and run() == {"skipped"}
     assert sorted(r.id for r in sinks.read_ingested(spark, target, ledger).collect()) == list(range(6))
+
+
+def test_corrections_replace_rows_and_apply_once(spark):
+    columns = "event_uuid string, export_date string, process_timestamp long, event_timestamp long, variation_id long"
+    canonical = spark.createDataFrame([("a", "1", 1, 1, 1), ("a", "1", 1, 1, 1), ("b", "1", 1, 1, 2), ("b", "1", 1, 1, 2), (None, "1", 1, 1, 3)], columns)
+    reruns = spark.createDataFrame([("a", "2", 9, 1, 4), ("a", "3", 1, 1, 5), ("c", "2", 1, 1, 6), ("c", "2", 1, 1, 7), (None, "2", 1, 1, 8)], columns)
+    once = merge.apply_corrections(canonical, reruns)
+    assert sorted(r.variation_id for r in once.collect()) == [2, 2, 3, 5, 7, 8]
+    assert sorted(r.variation_id for r in merge.apply_corrections(once, reruns).collect()) == [2, 2, 3, 5, 7, 8, 8]
