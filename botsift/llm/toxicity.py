@@ -118,7 +118,7 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def fit(labelled: DataFrame, max_documents: int = 40_000, max_terms: int = 50_000,
-        prior: float = 1000.0, significance: float = 3.5) -> ToxicityModel:
+        prior: float = 1000.0, significance: float = 4.0) -> ToxicityModel:
     """Learn from ``doc_id``, ``text`` and ``toxic`` (0 or 1; rows with null are left out).
 
     At most about ``max_documents`` documents, picked by a hash of their id, are
