@@ -54,6 +54,14 @@ def in_utc_days(ts: Column, start, end) -> Column:
     return (ts >= F.lit(lo)) & (ts < F.lit(hi))
 
 
+def micros_in_utc_days(micros: Column, start, end) -> Column:
+    """An epoch-microsecond count falls on a UTC day in ``[start, end]``; pushable to Parquet."""
+    epoch = dt.date(1970, 1, 1)
+    lo = (as_date(start) - epoch).days * MICROS_PER_DAY
+    hi = ((as_date(end) - epoch).days + 1) * MICROS_PER_DAY
+    return (micros >= F.lit(lo)) & (micros < F.lit(hi))
+
+
 def effective_end(end, cap_at_today: bool = True, today=None) -> dt.date:
     """Window end, lowered to ``today`` when capping is on."""
     end = as_date(end)

@@ -48,7 +48,7 @@ def reconcile_daily_counts(stored: DataFrame, expected: DataFrame, start=dates.W
     start, end = dates.check_range(start, end)
     keys = ["account_id", "export_type", "event_date"]
     actual = (with_event_date(stored)
-              .filter(F.col("event_date").between(F.lit(start), F.lit(end)) & F.col("event_uuid").isNotNull())
+              .filter(dates.micros_in_utc_days(F.col("event_timestamp"), start, end) & F.col("event_uuid").isNotNull())
               .select(*keys, "event_uuid").distinct()
               .groupBy(*keys).agg(F.count(F.lit(1)).alias("actual_rows")))
     reported = (expected.filter(F.col("event_date").between(F.lit(start), F.lit(end)))
@@ -68,7 +68,7 @@ def missing_dates(df: DataFrame, start=dates.WINDOW_START, end=dates.WINDOW_END,
     """Days of the range on which an account has no rows."""
     start, end = dates.check_range(start, end)
     present = (with_event_date(df)
-               .filter(F.col("event_date").between(F.lit(start), F.lit(end)))
+               .filter(dates.micros_in_utc_days(F.col("event_timestamp"), start, end))
                .select(key, F.col("event_date").alias("day")).distinct())
     calendar = _calendar(df.select(key).distinct(), start, end)
     return calendar.join(present, [key, "day"], "left_anti").select(key, F.col("day").alias("missing_day"))
