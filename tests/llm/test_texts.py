@@ -69,6 +69,34 @@ def test_personal_data_is_found_and_redacted(spark):
     assert personal_data.find(docs.limit(0), personal_data.fit(docs.limit(0))).count() == 0
 
 
+def test_personal_data_in_other_forms_is_found(spark):
+    """Forms that no pattern finds are learnt from those that it does. All numbers and addresses are made up for the test."""
+    rng = random.Random(8)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    words = "then we saw the other side of a long road and went home".split()
+
+    def card():
+        start = "4" + digits(14)
+        return next(start + d for d in "0123456789" if personal_data._luhn(start + d))
+
+    def text(span):
+        return " ".join(rng.choices(words, k=8) + [span] + rng.choices(words, k=8))
+
+    known = [lambda: f"+1 ({digits(3)}) 555-{digits(4)}", card, lambda: f"anna.{digits(2)}@mail{digits(1)}.example.com",
+             lambda: digits(16), lambda: f"version {digits(1)}.{digits(1)}"]
+    docs = spark.createDataFrame([(i, text(known[i % 5]())) for i in range(3000)], "doc_id long, text string")
+    model = personal_data.fit(docs)
+    planted = [f"0{rng.randint(20, 99)} {digits(4)} {digits(4)}" for _ in range(40)]
+    planted += [f"({rng.randint(200, 999)}) 555-{digits(4)}" for _ in range(40)]
+    planted += [".".join(re.findall("....", card())) for _ in range(40)]
+    planted += [f"{name} [at] mail.example.com" for name in ("anna", "bo.li", "kim7")]
+    assert not any(personal_data.pattern_spans(text(p)) for p in planted)
+    found = [any(t[s:e] == p for _, s, e in model.spans(t)[1]) for p in planted for t in [text(p)]]
+    assert sum(found) / len(found) > 0.9
+    plain = [f"20{rng.randint(10, 29)}-0{rng.randint(1, 9)}-1{digits(1)}" for _ in range(40)] + [f"{digits(4)}.{digits(2)}" for _ in range(40)]
+    assert sum(bool(model.spans(text(p))[1]) for p in plain) <= 2
+
+
 def test_trees_learn_an_interaction():
     x = np.random.default_rng(0).random((4000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.3)).astype(float)
