@@ -25,11 +25,30 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return toxicity.score(docs, model).where("toxicity.score < 0.5").select(*(f"`{c}`" for c in docs.columns))
 
 
+def _one_row_per_text_id(docs: DataFrame) -> DataFrame:
+    """Add ``text_id``, which no two rows share: the ``doc_id``, or a number over 2^62 made from the text.
+
+    Rows that repeat both id and text, or a text without an id, become one. Where
+    an id stands for different texts, one of them keeps it.
+    """
+    seen = F.xxhash64("text")
+    number = F.pmod(seen, F.lit(2**62)) + F.lit(2**62)
+    rows = docs.withColumn("text_id", F.coalesce(F.col("doc_id").cast("long"), number))
+    if rows.groupBy("text_id").count().where("count > 1").isEmpty():
+        return rows
+    rows = tables.materialize(rows.dropDuplicates(["text_id", "text"]), "distinct")
+    first = rows.groupBy("text_id").agg(F.min(seen).alias("first_seen"))
+    return tables.materialize(
+        rows.join(first, "text_id").withColumn("text_id", F.when(seen == F.col("first_seen"), F.col("text_id")).otherwise(number))
+        .drop("first_seen").dropDuplicates(["text_id"]), "numbered")
+
+
 def remove_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each group of near copies, by id."""
-    groups = ngram_join.similar_groups(docs)
-    copies = groups.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
+    """Keep the first document of each group of near copies, by id, and one row of each; those without an id come last."""
+    rows = _one_row_per_text_id(docs)
+    groups = ngram_join.similar_groups(rows.select(F.col("text_id").alias("doc_id"), "text"))
+    copies = groups.where("component_id != doc_id").select(F.col("doc_id").alias("text_id"))
+    return rows.join(copies, "text_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from botsift.llm import exact_topk, ngram_join, source_mix, url_filter, vector_dedup
 from botsift.llm.blocks import keep_listed
 from botsift.llm.components import connected_components
@@ -55,6 +56,19 @@ def test_similar_groups_equal_brute_force(spark, leaf):
         assert sorted((r.doc_id is None, r.component_id is None) for r in odd.collect()) == [(False, False)] * 6 + [(True, True)]
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, long, "a"), (2, long + " end", "a"), (3, "another text", "b"), (4, None, "b"), (5, None, "b")]
+    columns = "doc_id long, text string, source string"
+    keep = lambda rows: sorted(((r.doc_id or 0, r.text or "", r.source) for r in corpus_pipeline.remove_near_copies(
+        spark, spark.createDataFrame(rows, columns), "").collect()))
+    want = [(1, long, "a"), (3, "another text", "b"), (4, "", "b"), (5, "", "b")]
+    assert keep(rows) == keep(rows + rows) == want
+    nameless = [(None, "no id here", "c"), (None, "no id here", "c"), (None, long, "a"), (None, "start " + long, "a")]
+    assert keep(rows + nameless) == [(0, "no id here", "c"), *want]
+    assert [t for _, t, _ in keep(rows + [(3, "same id but a different text", "b")])] == [long, "another text", "same id but a different text", "", ""]
+
+
 def vectors(spark):
     rng = np.random.default_rng(2)
     rows = list(rng.normal(size=(60, 16)))
