@@ -128,6 +128,12 @@ def test_mix_meets_its_targets(spark):
     assert source_mix.mix(docs.limit(0), [3, 1, 2]).count() == 0
 
 
+def test_a_source_can_be_taken_many_times(spark):
+    docs = spark.createDataFrame([(i, "a b c", "one") for i in range(20)], "doc_id long, text string, source string")
+    taken = source_mix.mix(docs, [1], share=80.0, most=100).agg(F.sum("taken"), F.max("target")).first()
+    assert tuple(taken) == (4800, 4800.0)
+
+
 def test_urls_by_rule_and_by_spelling(spark):
     urls = ["HTTP://WWW.Site.NET/x", "http://site.net", "http://a.ok.net/en/1?q#f", "http://notnet/x", "no scheme", None, "http://b.org/fr/", "http://É.net/"]
     urls += [f"http://spam-deals{i}.net/buy" for i in range(60)] + [f"http://lib{i}.org/fr/book" for i in range(60)]
