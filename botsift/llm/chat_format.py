@@ -104,16 +104,17 @@ def fit(lines: DataFrame) -> RoleModel:
 
 
 def turns_of(text: str | None, model: RoleModel) -> list[tuple[str, str]]:
-    """Role and text of each turn."""
+    """Role and text of each turn. Only lines that open a turn lose their marker."""
     if not text or not text.strip():
         return []
-    seen = [observe(line) for line in text.split("\n")]
+    lines = text.split("\n")
+    seen = [observe(line) for line in lines]
     turns: list[tuple[str, list[str]]] = []
-    for (_, rest), state in zip(seen, model.states([s for s, _ in seen])):
+    for line, (_, rest), state in zip(lines, seen, model.states([s for s, _ in seen])):
         if state % 2:
             turns.append((ROLES[state // 2], []))
-        turns[-1][1].append(rest)
-    return [(role, "\n".join(lines).strip()) for role, lines in turns]
+        turns[-1][1].append(rest if state % 2 else line)
+    return [(role, "\n".join(own).strip()) for role, own in turns]
 
 
 def format_chats(df: DataFrame, model: RoleModel, text: str = "transcript") -> DataFrame:

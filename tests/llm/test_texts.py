@@ -153,3 +153,12 @@ def test_roles_are_recovered_without_some_markers(spark):
     chats = spark.createDataFrame([(1, None), (2, " \n"), (3, "User: a?\nAssistant: b")], "conv_id long, transcript string")
     got = {r.conv_id: r.rendered for r in chat_format.format_chats(chats, model).collect()}
     assert got == {1: "", 2: "", 3: "<|user|>\na?<|end|>\n<|assistant|>\nb<|end|>"}
+
+
+def test_a_marker_inside_a_turn_is_text(spark):
+    """Chat lines made up for the test: a reply has a line that looks like a marker."""
+    lines = [("User: what is it?", "user", True, None), ("Assistant: let me see", "assistant", True, "user"),
+             ("Answer: 42", "assistant", False, "assistant")] * 50
+    model = chat_format.fit(spark.createDataFrame(lines, "line string, role string, opens boolean, previous string"))
+    assert chat_format.turns_of("User: what is it?\nAssistant: let me see\nAnswer: 42", model) == [
+        ("user", "what is it?"), ("assistant", "let me see\nAnswer: 42")]
