@@ -1,8 +1,8 @@
-"""Moving rows between tasks: large groups in blocks, and joins that leave most rows where they are."""
+"""Moving and storing rows: large groups in blocks, joins that leave most rows where they are, tables that change in rounds."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from botsift import tables
 
@@ -40,3 +40,19 @@ def keep_listed(df: DataFrame, ids: DataFrame, key: str, bits: int = 2**25) -> D
     return (df.withColumn("map_no", F.bitmap_bucket_number(place())).join(F.broadcast(maps), "map_no")
             .where(F.getbit(byte, (position % 8).cast("int")) == 1).drop("map_no", "map")
             .join(ids, key, "left_semi"))
+
+
+class Rounds:
+    """A table that is written anew in every round, of which only the latest version stays on disk."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._label, self._latest = spark, label, None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write the next version and read it back; the version before it, written here too, is removed."""
+        before, self._latest = self._latest, tables.new_folder(self._spark, self._label)
+        df.write.parquet(self._latest)
+        if before:
+            path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(before)
+            path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        return self._spark.read.parquet(self._latest)

@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from botsift.llm import (exact_topk, ngram_join, personal_data, sentencepiece_codec, source_mix, token_counts, toxicity, url_filter,
-                         vector_dedup)
+from botsift.llm import (centroid_clusters, exact_topk, ngram_join, personal_data, quality_rules, sentencepiece_codec, source_mix,
+                         token_counts, toxicity, url_filter, vector_dedup, whitening)
 from botsift.tables import load
 
 
@@ -96,3 +96,21 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("personal.base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")),
                         F.sha2(joined("personal.base"), 256).alias("base_sha256"), joined("personal.spans").alias("spans"))
+
+
+def document_quality(spark: SparkSession, root: str, policy: str = "v1") -> DataFrame:
+    """What the quality rules measure in every document, and whether the policy keeps it; ``failed`` has a bit per failed rule."""
+    found = quality_rules.ledger(load(spark, root, "documents"))
+    base = quality_rules.rejected("base")
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base.alias("base_failed"),
+                        (~base & ~quality_rules.rejected(policy)).alias("kept"), "failed")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings on their eight directions of largest variance, each scaled to variance 1."""
+    return whitening.whiten(load(spark, root, "embeddings"))
+
+
+def clustered_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding after ten rounds of k-means with eight centroids."""
+    return centroid_clusters.centroid_clusters(load(spark, root, "embeddings"))
