@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from botsift import tables
 from botsift.operators import reach as R
 from botsift.operators import traffic as T
-from botsift.plans import reports
+from botsift.plans import family_store, reports
 
 
 def _sources(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -39,6 +39,11 @@ def family_reports_full(spark: SparkSession, root: str, out: str | None = None)
     return report.orderBy(F.col("visitor_months_impacted").desc(), F.col("bot_family").asc())
 
 
+def refresh_family_report(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Bring a stored full family report up to date, one export month at a time; months it has are not read again."""
+    return family_store.apply_export_months(spark, store or tables.new_folder(spark, "family-store"), *_sources(spark, root))
+
+
 def bot_family_report_compact(spark: SparkSession, root: str) -> DataFrame:
     decisions, events = _sources(spark, root)
     return reports.bot_family_report(decisions, events, "compact")
