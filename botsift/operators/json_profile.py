@@ -20,13 +20,13 @@ _decoder = json.JSONDecoder(parse_int=lambda _: 0, parse_float=lambda _: 0.0, pa
 
 
 def fields_of(line: str | None) -> set[tuple[str, str]]:
-    """Each path and type within a line; none if the line is not a JSON object.
+    """Each path and type within a line; none if the line is not a JSON object or is nested too deeply to be read.
 
     An inner field has the outer path, a dot and its name; elements of a list have the list's path and ``[]``.
     """
     try:
         whole = _decoder.decode((line or "").removeprefix("\ufeff"))
-    except ValueError:
+    except (ValueError, RecursionError):  # the latter from objects nested thousands of levels deep
         return set()
     found, open_values = set(), list(whole.items()) if isinstance(whole, dict) else []
     while open_values:

@@ -18,11 +18,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from botsift import tables
 from botsift.functions import dates
 from botsift.operators import merge, quality
-from botsift.sources import sinks
+from botsift.sources import files, jsonl, sinks
 
 
 @dataclass
@@ -67,3 +68,25 @@ def load_files_to_canonical(spark: SparkSession, raw_root: str, canonical: str,
     for name, check in checks.items():
         check.write.parquet(f"{folder}/{name}")
     return CanonicalLoad(table, inserted.count(), **{name: spark.read.parquet(f"{folder}/{name}") for name in checks})
+
+
+def load_jsonl_to_canonical(spark: SparkSession, path: str, canonical: str, quarantine: str,
+                            schema: T.StructType = jsonl.DECISIONS_WITH_ATTRIBUTES) -> int:
+    """Merge a JSON-lines export into a decision table partitioned by event date; return the number of rows added.
+
+    ``schema`` needs ``event_uuid`` and ``timestamp`` (epoch microseconds) and may have nested
+    fields. Of the lines that share a UUID, the first by file and place is stored, unless the
+    table has that UUID; lines without one are always added. Lines that don't fit the schema
+    go to ``quarantine``. The first load starts the table.
+    """
+    parsed = jsonl.parse_lines(jsonl.read_lines(spark, path), schema)
+    jsonl.write_quarantine(parsed, quarantine)
+    rows = parsed.where("valid").select("source_file", "position", "record.*")
+    order = [F.regexp_replace("source_file", r"\.gz$", ""), F.col("position")]
+    firsts = merge.first_per_key(rows, "event_uuid", order).drop("source_file", "position")
+    dated = firsts.withColumn("event_date", dates.utc_date_from_micros(F.col("timestamp")))
+    stored = files.glob(spark, f"{canonical.rstrip('/')}/_SUCCESS")
+    new = merge.new_rows(dated, spark.read.parquet(canonical)) if stored else dated
+    new = tables.materialize(new, "inserted")
+    new.repartitionByRange("event_date", "event_uuid").write.mode("append").partitionBy("event_date").parquet(canonical)
+    return new.count()
