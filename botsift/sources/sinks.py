@@ -87,22 +87,32 @@ def write_clustered(df: DataFrame, target: str, partition_col: str = "event_date
 def compact_files(spark: SparkSession, source: str, target: str, target_mb: int = 256) -> int:
     """Rewrite the Parquet files under ``source`` as files near ``target_mb`` at ``target``.
 
-    The output file count is ``ceil(input bytes / target)``; rows and
-    columns are unchanged and ``source`` is left as it is. Returns the number
-    of files written.
+    There are ``ceil(input bytes / target)`` files, or up to as many more as the
+    table has folders that hold column values, such as ``event_date=...``; those folders are kept. Rows
+    and columns are unchanged and ``source`` is left as it is. Returns the number of files written.
     """
     size = files.total_bytes(spark, source)
     n = max(1, math.ceil(size / (target_mb * 1024 * 1024)))
-    df = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-          .option("mergeSchema", "true").parquet(source))
-    df.repartition(n).write.mode("errorifexists").parquet(target)
-    return len(files.glob(spark, f"{target.rstrip('/')}/*.parquet"))
+    folders = files.folder_columns(spark, source)
+    reader = spark.read.option("pathGlobFilter", "*.parquet").option("mergeSchema", "true")
+    if folders:
+        with files.text_partitions(spark):
+            df = reader.parquet(source)
+        # Rows of a folder stay together, so that few output files hold more than one folder.
+        place = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+        df.repartitionByRange(n, *folders, *place).write.mode("errorifexists").partitionBy(*folders).parquet(target)
+    else:
+        reader.option("recursiveFileLookup", "true").parquet(source).repartition(n).write.mode("errorifexists").parquet(target)
+    return len(files.glob(spark, f"{target.rstrip('/')}/{'*/' * len(folders)}*.parquet"))
 
 
 # ---------------------------------------------------------------------------
 # Incremental, resumable loads
 # ---------------------------------------------------------------------------
 
+#: Types of columns that stand in folder names; all others are text, whatever their values look like.
+FOLDER_TYPES = {"account_id": "long", "date": "date", "export_date": "date", "event_date": "date", "ingest_date": "date"}
+
 #: What a failed read or write raises, depending on where it fails.
 FAILED_JOB = (PySparkException, Py4JJavaError)
 
@@ -191,15 +201,15 @@ def ingest_incremental(spark: SparkSession, manifest: DataFrame, ledger: str, ta
 def _load_batch(spark: SparkSession, batch: list[tuple[str, int]], root: str, target: str, ledger: str, run: str) -> None:
     """Write one batch and then its ledger rows; a batch that fails is halved."""
     batch_id = f"{run}-{uuid.uuid4().hex[:12]}"
-    # Characters that would make a path a pattern are taken as they are.
-    paths = [re.sub(r"([\[\]{}*?\\])", r"\\\1", f"{root.rstrip('/')}/{key}") for key, _ in batch]
+    paths = [files.literal(f"{root.rstrip('/')}/{key}") for key, _ in batch]
     status = "ok"
     try:
         # Values that stand in folder names become columns, and files may differ in their columns.
-        rows = spark.read.option("basePath", root).option("mergeSchema", "true").parquet(*paths)
-        named = set(re.findall("([^/=]+)=", batch[0][0]))
-        wide = {c: F.col(f"`{c}`").cast("long") for c, kind in rows.dtypes if c in named and kind == "int"}
-        rows.withColumns(wide).write.parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+        with files.text_partitions(spark):
+            rows = spark.read.option("basePath", root).option("mergeSchema", "true").parquet(*paths)
+        named = set(re.findall("([^/=]+)=[^/]*/", batch[0][0]))
+        typed = {c: F.col(f"`{c}`").try_cast(kind) for c, kind in FOLDER_TYPES.items() if c in named}
+        rows.withColumns(typed).write.parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
     except FAILED_JOB:
         if len(batch) > 1:
             middle = len(batch) // 2
