@@ -9,7 +9,9 @@ canonical keys when they are small) and never collects keys on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import contextlib
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botsift import tables
@@ -47,15 +49,44 @@ def merge_insert_new(canonical: DataFrame, raw: DataFrame, key: str = "event_uui
     return new_rows(candidates, canonical, key)
 
 
+#: Up to so many incoming keys, a merge looks them up in the files instead of reading all stored keys.
+SMALL_MERGE = 400
+
+
+def write_options(key: str = "event_uuid") -> dict[str, str]:
+    """Parquet options of a table that merges look up by ``key``: a Bloom filter per row group tells which hold a key."""
+    return {f"parquet.bloom.filter.enabled#{key}": "true"}
+
+
+@contextlib.contextmanager
+def _keys_reach_the_files(spark: SparkSession):
+    """Push whole lists of keys down to the Parquet reader, which otherwise gets only their smallest and largest."""
+    name = "spark.sql.parquet.pushdown.inFilterThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(SMALL_MERGE))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def stored_rows_with(canonical: DataFrame, raw: DataFrame, key: str = "event_uuid") -> DataFrame:
+    """``canonical``, reduced to the keys of ``raw`` if those are few, so that most files are skipped."""
+    keys = [row[0] for row in raw.where(F.col(key).isNotNull()).select(key).distinct().limit(SMALL_MERGE + 1).collect()]
+    return canonical if len(keys) > SMALL_MERGE else canonical.where(F.col(key).isin(keys))
+
+
 def merge_into(target: str, raw: DataFrame, key: str = "event_uuid", dedupe_source: bool = False,
                order=DEFAULT_ORDER) -> DataFrame:
     """Append the new rows of ``raw`` to the canonical Parquet table at ``target``; return the rows that were added.
 
     Merging the same rows again adds only those without a key.
     """
-    canonical = raw.sparkSession.read.parquet(target)
-    inserted = tables.materialize(merge_insert_new(canonical, raw, key, dedupe_source, order), "inserted")
-    inserted.write.mode("append").parquet(target)
+    spark = raw.sparkSession
+    with _keys_reach_the_files(spark):
+        canonical = stored_rows_with(spark.read.parquet(target), raw, key)
+        inserted = tables.materialize(merge_insert_new(canonical, raw, key, dedupe_source, order), "inserted")
+    inserted.write.mode("append").options(**write_options(key)).parquet(target)
     return inserted
 
 

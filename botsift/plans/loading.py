@@ -88,5 +88,6 @@ def load_jsonl_to_canonical(spark: SparkSession, path: str, canonical: str, quar
     stored = files.glob(spark, f"{canonical.rstrip('/')}/_SUCCESS")
     new = merge.new_rows(dated, spark.read.parquet(canonical)) if stored else dated
     new = tables.materialize(new, "inserted")
-    new.repartitionByRange("event_date", "event_uuid").write.mode("append").partitionBy("event_date").parquet(canonical)
+    (new.repartitionByRange("event_date", "event_uuid").write.mode("append").options(**merge.write_options())
+     .partitionBy("event_date").parquet(canonical))
     return new.count()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from botsift.operators import merge
 from botsift.sources import sinks
+from botsift.streaming import ingest
 
 COLUMNS = "event_uuid string, process_timestamp long, export_date string, variation_id long"
 
@@ -54,3 +55,42 @@ def test_corrections_replace_rows_and_apply_once(spark):
     once = merge.apply_corrections(canonical, reruns)
     assert sorted(r.variation_id for r in once.collect()) == [2, 2, 3, 5, 7, 8]
     assert sorted(r.variation_id for r in merge.apply_corrections(once, reruns).collect()) == [2, 2, 3, 5, 7, 8, 8]
+
+
+def _rows_scanned(df) -> int:
+    """Rows that the scans of a query gave, without the row groups they skipped."""
+    df.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = df.select("*")
+        df.collect()
+        leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+        return sum(leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size()))
+    finally:
+        df.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_a_small_merge_skips_files_without_its_keys(spark, tmp_path):
+    target = f"{tmp_path}/canonical"
+    rows = spark.range(40_000).select(F.sha2(F.col("id").cast("string"), 256).alias("event_uuid"), F.lit(1).alias("process_timestamp"),
+                                      F.lit("d").alias("export_date"), F.lit(1).alias("variation_id"))
+    rows.repartition(20).write.options(**merge.write_options()).parquet(target)
+    known = [r.event_uuid for r in rows.limit(2).collect()]
+    raw = spark.createDataFrame([(u, 2, "d", 2) for u in [*known, "new", None]], rows.schema)
+    with merge._keys_reach_the_files(spark):
+        found = merge.stored_rows_with(spark.read.parquet(target), raw)
+        assert 2 <= _rows_scanned(found.select("event_uuid")) <= 3 * 2000
+    assert sorted(str(r.event_uuid) for r in merge.merge_into(target, raw).collect()) == ["None", "new"]
+    assert merge.merge_into(target, rows).count() == 0  # many keys are compared by a join
+
+
+def test_a_streamed_batch_reads_only_its_buckets(spark, tmp_path):
+    columns = COLUMNS.replace("export_date string", "export_date long")
+    rows = spark.range(300).selectExpr("string(id) event_uuid", "id process_timestamp", "id export_date", "id variation_id")
+    ingest.merge_batch(rows.union(spark.createDataFrame([(None, 1, 1, 1)], columns)), 0, str(tmp_path))
+    batch = spark.createDataFrame([("7", 9, 9, 9), ("7", 1, 1, 1), (None, 2, 2, 2)], columns)
+    stored = ingest.stored_keys(batch, str(tmp_path))
+    assert "bucket" in stored._jdf.queryExecution().executedPlan().toString().split("PartitionFilters:")[1].split("]")[0]
+    assert 1 <= _rows_scanned(stored) < 40
+    ingest.merge_batch(batch, 1, str(tmp_path))
+    table = ingest.read_canonical(spark, str(tmp_path), batch.schema)
+    assert table.count() == 302 and table.where("event_uuid = '7'").first().process_timestamp == 1
