@@ -25,21 +25,30 @@ def pair_blocks(df: DataFrame, keys: list[str], row_id: str, limit: int) -> Data
             .drop("other"))
 
 
-def keep_listed(df: DataFrame, ids: DataFrame, key: str, bits: int = 2**25) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is in ``ids``, without shuffling most of the others.
+def _maybe_listed(df: DataFrame, ids: DataFrame, key: str, bits: int) -> DataFrame:
+    """Add ``maybe``: false for rows whose ``key`` is surely not in ``ids``.
 
     A bitmap of the listed keys' hashes, ``bits`` bits in all (4 MB), goes to
-    every task and drops most other rows before the join. It never grows; the
-    more keys are listed, the more rows are left for the join to drop.
+    every task. It never grows; the more keys are listed, the more rows are unsure.
     """
     place = lambda: F.pmod(F.xxhash64(key), F.lit(bits)) + 1
     maps = ids.groupBy(F.bitmap_bucket_number(place()).alias("map_no")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place())).alias("map"))
     position = F.bitmap_bit_position(place())
     byte = F.conv(F.hex(F.substr("map", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return (df.withColumn("map_no", F.bitmap_bucket_number(place())).join(F.broadcast(maps), "map_no")
-            .where(F.getbit(byte, (position % 8).cast("int")) == 1).drop("map_no", "map")
-            .join(ids, key, "left_semi"))
+    return (df.withColumn("map_no", F.bitmap_bucket_number(place())).join(F.broadcast(maps), "map_no", "left")
+            .withColumn("maybe", F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))).drop("map_no", "map"))
+
+
+def keep_listed(df: DataFrame, ids: DataFrame, key: str, bits: int = 2**25) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in ``ids``, without shuffling most of the others."""
+    return _maybe_listed(df, ids, key, bits).where("maybe").drop("maybe").join(ids, key, "left_semi")
+
+
+def drop_listed(df: DataFrame, ids: DataFrame, key: str, bits: int = 2**25) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is not in ``ids``; most of them aren't shuffled."""
+    marked = _maybe_listed(df, ids, key, bits)
+    return marked.where("not maybe").drop("maybe").union(marked.where("maybe").drop("maybe").join(ids, key, "left_anti").select(*df.columns))
 
 
 class Rounds:

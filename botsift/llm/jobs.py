@@ -68,20 +68,15 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return url_filter.judge_urls(load(spark, root, "pages"), URL_RULES)
 
 
-def _learning_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled documents without the fifth that is held out by a checksum of the id."""
-    labels = load(spark, root, "labels").where(~_held_out()).select("doc_id", "toxic")
-    return load(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id")
-
-
 def _held_out():
+    """The fifth of all documents, by a checksum of the id, whose labels are never learnt."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, by a model that never sees the held-out fifth of the labels."""
-    model = toxicity.fit(_learning_labels(spark, root))
-    scored = toxicity.score(load(spark, root, "documents").select("doc_id", "text"), model)
+    docs = load(spark, root, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity.fit(docs, load(spark, root, "labels").where(~_held_out())))
     value = F.col("toxicity.score")
     return scored.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), value.alias("score"),
                          (value >= 0.5).cast("int").alias("predicted"), "toxicity.passages")

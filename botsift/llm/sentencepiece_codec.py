@@ -27,22 +27,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from sentencepiece import SentencePieceProcessor
 
+from botsift.llm.recent import Recent
+
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
-#: Distinct words kept per Python worker before its memory is started afresh.
-KEPT_WORDS = 1_000_000
-
-
-class _Words(dict):
-    """Word to its ids as the bytes of 32-bit numbers, filled on first use."""
-
-    def __init__(self, encode):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, word):
-        self[word] = ids = np.array(self.encode(word), np.int32).tobytes()
-        return ids
+#: Memory for the ids of words, per Python worker and generation (see Recent).
+WORD_MEGABYTES = 60
+#: Texts that don't split into words at single spaces: empty ones, and those with runs of spaces or the space mark.
+_UNEVEN = f"^$|^ | $|  |{SPACE}"
 
 
 class PieceCodec:
@@ -70,8 +62,7 @@ class PieceCodec:
         self.right_edge = {piece: self._edge(piece, 1) for piece in reached}
         self.left_edge = {piece: self._edge(piece, 0) for piece in reached}
         self.follows = functools.lru_cache(300_000)(self.may_follow)
-        self.words = _Words(self._encode_word)
-        self.end = np.array([self.end_id], np.int32).tobytes()
+        self.words = Recent(self._encode_word, WORD_MEGABYTES)
         self.texts = np.array(self.text, object)
 
     def _edge(self, piece: str, side: int) -> list[tuple[str, float]]:
@@ -135,26 +126,47 @@ class PieceCodec:
         if word.startswith(SPACE * 2):
             return self._to_ids(self._merge(word))  # runs of spaces have equal scores, so order decides
         last: list[str | None] = [None] * (len(word) + 1)  # last piece of each prefix
+        noted, follows, ids = -1, self.follows, self.ids
         for end, (piece, length) in self.automaton.iter(word):
-            if last[end + 1] is None:
+            if end != noted:
                 # Nothing is noted before the start of the word or after a character outside the vocabulary.
                 before = last[end + 1 - length]
-                if before is None or self.follows(before, piece):
-                    last[end + 1] = piece
-        pieces, at = [], len(word)
+                if before is None or follows(before, piece):
+                    last[end + 1], noted = piece, end
+        found, at = [], len(word)
         while at:
-            pieces.append(last[at] or word[at - 1])
-            at -= len(pieces[-1])
-        return self._to_ids(reversed(pieces))
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a whole text as the bytes of 32-bit numbers, so that a word costs one step, not one per id."""
-        if len(self.words) > KEPT_WORDS:
-            self.words.clear()
-        words = text.split(" ") if text else []
-        if "" in words or text and SPACE in text:  # runs of spaces stay together
-            words = [w[1:] for w in _WORD.findall(SPACE + text.replace(" ", SPACE))]
-        return b"".join(map(self.words.__getitem__, words)) + self.end
+            if (piece := last[at]) is None:  # a character that is no piece becomes its bytes
+                found += [self.byte_id[b] for b in reversed(word[at - 1].encode())]
+                at -= 1
+            else:
+                found.append(ids[piece])
+                at -= len(piece)
+        found.reverse()
+        return found
+
+    def _encode_uneven(self, text: str) -> list[int]:
+        """Ids of a text in which runs of spaces stay together."""
+        words = [w[1:] for w in _WORD.findall(SPACE + text.replace(" ", SPACE))] if text else []
+        return [*itertools.chain.from_iterable(map(self.words.__getitem__, words)), self.end_id]
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of whole texts. Each distinct word of the batch is looked up once, all else are array operations."""
+        texts = pc.fill_null(texts.cast(pa.string()), "")
+        uneven = pc.match_substring_regex(texts, _UNEVEN).to_numpy(zero_copy_only=False)
+        words = pc.split_pattern(texts.filter(pa.array(~uneven)), " ")
+        coded = words.flatten().dictionary_encode()
+        pieces = [*map(self.words.__getitem__, coded.dictionary.to_pylist()), [self.end_id]]
+        # Every text is closed by the last entry, which holds the end id.
+        ends = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False), dtype=np.int64)
+        places = np.insert(coded.indices.to_numpy(zero_copy_only=False), ends, len(pieces) - 1)
+        ids = _lists(pieces).take(pa.array(places, pa.int32()))
+        text_ends = np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False), dtype=np.int64)[ends + np.arange(len(ends))]
+        even = pa.ListArray.from_arrays(pa.array(np.r_[0, text_ends], pa.int32()), ids.flatten())
+        if not uneven.any():
+            return even
+        odd = _lists([self._encode_uneven(text) for text in texts.filter(pa.array(uneven)).to_pylist()])
+        order = np.argsort(np.argsort(uneven, kind="stable"))  # even texts come first in the joined lists
+        return pa.concat_arrays([even, odd]).take(pa.array(order))
 
     def decode(self, rows: pa.Array) -> list[str]:
         """Text of each list of ids. Bytes that are no UTF-8 become replacement characters."""
@@ -163,6 +175,12 @@ class PieceCodec:
         return [b"".join(pieces[a:b]).removeprefix(b" ").decode("utf-8", "replace") for a, b in itertools.pairwise(ends)]
 
 
+def _lists(rows: list) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, rows)])
+    values = np.fromiter(itertools.chain.from_iterable(rows), np.int32, ends[-1])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+
+
 @functools.lru_cache(2)
 def codec(model_file: str) -> PieceCodec:
     """The model, loaded once per Python worker. Every worker must be able to read the file."""
@@ -178,10 +196,7 @@ def encode(df: DataFrame, model_file: str, text: str = "text", ids: str = "ids")
 
     @F.arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
-        model = codec(model_file)
-        rows = [model.encode(t) for t in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, rows)]) // 4
-        return pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(rows), np.int32))
+        return codec(model_file).encode(texts)
 
     return df.withColumn(ids, run(F.col(f"`{text}`")))
 

@@ -22,6 +22,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from botsift import tables
+from botsift.llm.recent import Recent
+
 WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of the beginnings that stand for unseen words, longest first.
 BEGINNINGS = (5, 4)
@@ -81,17 +84,12 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 class _Scorer:
     def __init__(self, model: ToxicityModel):
-        self.model, self.known = model, {}
+        self.known = Recent(lambda word: model.word_score(word) - COST, megabytes=40)
 
     def segments(self, text: str | None) -> tuple[list[tuple[int, int, float]], int]:
         """Segments in words, and the number of words."""
         words = WORD.findall(text.lower()) if text else []
-        known = self.known
-        if len(known) > 1_000_000:
-            known.clear()
-        for word in [w for w in words if w not in known]:
-            known[word] = self.model.word_score(word) - COST
-        scores = np.fromiter(map(known.__getitem__, words), float, len(words))
+        scores = np.fromiter(map(self.known.__getitem__, words), float, len(words))
         return maximal_segments(scores) if (scores > 0).any() else [], len(words)
 
 
@@ -117,18 +115,27 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(weights[0]), float(weights[1])
 
 
-def fit(labelled: DataFrame, max_documents: int = 40_000, max_terms: int = 50_000,
+def _sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """Texts of about ``most`` labelled documents, picked by a hash of their id.
+
+    The labels are picked first. They are few enough to go to every task, so the texts of other documents never move.
+    """
+    labels = labels.select("doc_id", "toxic").where("toxic is not null and doc_id is not null")
+    share = min(1.0, most / max(1, labels.count()))
+    picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    texts = docs.select("doc_id", "text").where("text is not null")
+    return tables.materialize(texts.join(F.broadcast(picked), "doc_id").select("text", "toxic"), "labelled")
+
+
+def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 40_000, max_terms: int = 50_000,
         prior: float = 1000.0, significance: float = 4.0) -> ToxicityModel:
-    """Learn from ``doc_id``, ``text`` and ``toxic`` (0 or 1; rows with null are left out).
+    """Learn from the documents ``doc_id``, ``text`` that ``labels`` has as ``toxic`` (0 or 1); rows with null are left out.
 
-    At most about ``max_documents`` documents, picked by a hash of their id, are
-    read, and the ``max_terms`` most significant terms kept. ``prior`` is the
+    About ``max_documents`` of them are read, and the ``max_terms`` most significant terms kept. ``prior`` is the
     weight of the Dirichlet prior in words. Without toxic or without clean
     documents, every text gets the share of toxic ones as its score.
     """
-    labelled = labelled.where("toxic is not null and text is not null")
-    share = min(1.0, max_documents / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text", "toxic")
+    sample = _sample(docs, labels, max_documents)
 
     def count(batches):
         for batch in batches:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from botsift.llm import exact_topk, ngram_join, source_mix, url_filter, vector_dedup
-from botsift.llm.blocks import keep_listed
+from botsift.llm.blocks import drop_listed, keep_listed
 from botsift.llm.components import connected_components
 
 
@@ -154,3 +154,18 @@ def test_listed_rows_are_kept_whatever_the_bitmap(spark):
     listed = table.where("doc_id % 7 = 0")
     for bits in (2**25, 32768, 8):
         assert keep_listed(table, listed, "doc_id", bits).count() == 715
+        assert drop_listed(table, listed, "doc_id", bits).where("doc_id % 7 != 0").count() == 5000 - 715
+
+
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    """Made-up documents with columns that the operators use as names of their own."""
+    names = ["toxicity", "text_id", "first_seen", "mixed_copies", "copies", "component_id", "personal", "a.b"]
+    rows = [(i, f"words of text {i} " * 9, "s", i, *(f"{n} {i}" for n in names)) for i in range(8)]
+    columns = ["doc_id", "text", "source", "n_chars", *names]
+    docs = spark.createDataFrame(rows + rows[:2], columns)
+    spark.createDataFrame([(i, 0) for i in range(8)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == columns, name
+        kept = {(r[0], *r[4:]) for r in found.collect()}
+        assert kept and kept <= {(r[0], *r[4:]) for r in rows}, name

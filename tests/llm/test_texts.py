@@ -131,7 +131,7 @@ def test_toxic_documents_score_high_on_held_out_texts(spark):
 
     rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(1200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit(docs.where("doc_id < 900"))
+    model = toxicity.fit(docs.drop("toxic"), docs.where("doc_id < 900"))
     got = toxicity.score(docs.where("doc_id >= 900"), model).select("toxic", "toxicity.score", "toxicity.passages", "text").collect()
     assert sum((r.score >= 0.5) == r.toxic for r in got) / len(got) > 0.98
     passage = next(r for r in got if r.toxic)
@@ -139,7 +139,7 @@ def test_toxic_documents_score_high_on_held_out_texts(spark):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "gragnus " * 5000)], "doc_id long, text string")
     low, empty, long = (r.toxicity.score for r in toxicity.score(odd, model).orderBy("doc_id").collect())
     assert low == empty < 0.5 < long <= 1
-    assert toxicity.fit(docs.limit(0)).scores == {}
+    assert toxicity.fit(docs, docs.limit(0)).scores == {}
 
 
 def test_roles_are_recovered_without_some_markers(spark):
