@@ -18,11 +18,18 @@ from botsift.llm import ngram_join, personal_data, sentencepiece_codec, source_m
 SOURCE_WEIGHTS = [3, 1, 2]
 
 
+def _set_apart(docs: DataFrame, *used: str):
+    """Rename all columns but those ``used``, so that a stage can add any column; also returns what names them back."""
+    names = {c: c if c in used else f"carried_{place}" for place, c in enumerate(docs.columns)}
+    back = lambda df: df.select(*(F.col(name).alias(c) for c, name in names.items()))
+    return docs.select(*(F.col(f"`{c}`").alias(name) for c, name in names.items())), back
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
-    labels = tables.load(spark, root, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return toxicity.score(docs, model).where("toxicity.score < 0.5").select(*(f"`{c}`" for c in docs.columns))
+    model = toxicity.fit(docs, tables.load(spark, root, "labels"))
+    rows, back = _set_apart(docs, "doc_id", "text")
+    return back(toxicity.score(rows, model).where("toxicity.score < 0.5"))
 
 
 def _one_row_per_text_id(docs: DataFrame) -> DataFrame:
@@ -45,21 +52,24 @@ def _one_row_per_text_id(docs: DataFrame) -> DataFrame:
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first document of each group of near copies, by id, and one row of each; those without an id come last."""
-    rows = _one_row_per_text_id(docs)
+    rows, back = _set_apart(docs, "doc_id", "text")
+    rows = _one_row_per_text_id(rows)
     groups = ngram_join.similar_groups(rows.select(F.col("text_id").alias("doc_id"), "text"))
     copies = groups.where("component_id != doc_id").select(F.col("doc_id").alias("text_id"))
-    return rows.join(copies, "text_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
+    return back(rows.join(copies, "text_id", "left_anti"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace personal data in the texts by its kind, and bring their lengths up to date."""
-    clean = personal_data.redact(docs, personal_data.fit(docs))
-    return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
+    rows, back = _set_apart(docs, "doc_id", "text", "n_chars")
+    clean = personal_data.redact(rows, personal_data.fit(rows))
+    return back(clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take documents none, one or two times, so that the sources reach their target shares."""
-    return source_mix.take_copies(docs, source_mix.mix(docs, SOURCE_WEIGHTS))
+    rows, back = _set_apart(docs, "doc_id", "text", "source")
+    return back(source_mix.take_copies(rows, source_mix.mix(rows, SOURCE_WEIGHTS)))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
