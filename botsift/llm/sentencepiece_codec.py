@@ -33,6 +33,8 @@ SPACE = "▁"
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 #: Memory for the ids of words, per Python worker and generation (see Recent).
 WORD_MEGABYTES = 60
+#: Texts encoded together.
+PART = 2000
 #: Texts that don't split into words at single spaces: empty ones, and those with runs of spaces or the space mark.
 _UNEVEN = f"^$|^ | $|  |{SPACE}"
 
@@ -196,7 +198,9 @@ def encode(df: DataFrame, model_file: str, text: str = "text", ids: str = "ids")
 
     @F.arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
-        return codec(model_file).encode(texts)
+        # In parts, as the words of a part are all in memory at once.
+        parts = [codec(model_file).encode(texts.slice(at, PART)) for at in range(0, len(texts), PART)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return df.withColumn(ids, run(F.col(f"`{text}`")))
 
