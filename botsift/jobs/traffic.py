@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from botsift import tables
 from botsift.operators import reach as R
 from botsift.operators import traffic as T
-from botsift.plans import family_store, reports
+from botsift.plans import family_store, reach_store, reports
 
 
 def _sources(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -148,3 +148,10 @@ def approx_family_reach(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_monthly_reach(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_monthly_reach(*_sources(spark, root))
+
+
+def reach_for_any_window(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Visitors per bot family in the 7, 28 and 91 days up to each month's end, from daily summaries that are stored first."""
+    store = store or tables.new_folder(spark, "daily-reach")
+    reach_store.add_traffic(store, *_sources(spark, root))
+    return reach_store.windows_reach(spark, store, reach_store.month_end_windows(spark, "2024-12-01", "2025-11-01"))

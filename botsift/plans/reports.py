@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from botsift.functions import dates, rules
 from botsift.operators import reach as R
 from botsift.operators import traffic as T
+from botsift.plans import reach_store
 
 REPORT_COLUMNS = (
     "bot_family", "visitor_months_impacted", "distinct_visitors_bw", "rows_flagged",
@@ -236,23 +237,17 @@ def profile_disagreement(decisions: DataFrame, events: DataFrame) -> DataFrame:
     return labelled.filter(differ).select("ua", "rows", "full_family", "compact_family", "flat")
 
 
-def approx_family_reach(decisions: DataFrame, events: DataFrame, rsd: float = 0.007,
+def approx_family_reach(decisions: DataFrame, events: DataFrame,
                         start=dates.WINDOW_START, end=dates.WINDOW_END, today=None) -> DataFrame:
     """Estimated visitor-months and visitors per full-rule family.
 
-    HyperLogLog++ sketches merge in any order, so the estimate does not
-    depend on partitioning, and one pass needs no shuffle of visitor ids.
-    ``rsd=0.007`` (2^15 registers per group, about 25 KB) keeps the
-    relative error well inside 5%, and register collisions, which cost a
-    whole count when a family is small, are rare.
+    One pass builds a mergeable sketch per family and month (see
+    :mod:`botsift.plans.reach_store`), so no visitor ids are shuffled. Families of up
+    to 16,384 visitors are counted exactly; larger ones are off by 0.8 % on average.
     """
     bots = labelled_bots(decisions, events, "full", start, end, today)
-    pair = F.when(F.col("visitor_id").isNotNull(), F.struct("visitor_id", "month_start"))
-    return bots.groupBy("bot_family").agg(
-        F.count(F.lit(1)).alias("rows_flagged"),
-        F.approx_count_distinct(pair, rsd).cast("double").alias("est_visitor_months"),
-        F.approx_count_distinct("visitor_id", rsd).cast("double").alias("est_visitors"),
-    )
+    return reach_store.estimate(reach_store.summarize(bots), ["bot_family"]).select(
+        "bot_family", "rows_flagged", "est_visitor_months", "est_visitors")
 
 
 def approx_monthly_reach(decisions: DataFrame, events: DataFrame, rsd: float = 0.007) -> DataFrame:
