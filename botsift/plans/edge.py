@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from botsift.functions import dates
 from botsift.functions.rules import Rule
 from botsift.operators import reach as R
+from botsift.operators import rule_index
 from botsift.operators import traffic as T
 
 RULE_FRESHNESS_AS_OF = dt.date(2025, 11, 30)
 RULE_STALE_DAYS = 60
+#: More rules than this are looked up by the text they need instead of tried in turn.
+LONG_LIST = 100
 
 
 def load_rules(rule_table: DataFrame, enabled_only: bool = True) -> list[tuple[int, Rule]]:
@@ -44,7 +47,10 @@ def winning_rule(rule_list: list[tuple[int, Rule]], family: bool = False):
 
 def rule_hits(traffic: DataFrame, rule_table: DataFrame) -> DataFrame:
     """Per winning rule: hits and last hit over normalized traffic rows."""
-    winner = winning_rule(load_rules(rule_table))
+    rules = load_rules(rule_table)
+    if len(rules) > LONG_LIST:
+        return rule_index.hits_per_rule(traffic, rules)
+    winner = winning_rule(rules)
     won = traffic.select(F.explode(F.array(winner)).alias("rule_id"), "ts").filter(F.col("rule_id").isNotNull())
     return won.groupBy("rule_id").agg(F.count(F.lit(1)).alias("hits"), F.max("ts").alias("last_hit"))
 
