@@ -31,11 +31,15 @@ def key_dates(key: Column) -> Column:
     return F.filter(found, lambda d: d.isNotNull())
 
 
+def has_date_between(key: Column, start, end) -> Column:
+    """Whether a key holds any valid date within ``[start, end]``."""
+    start, end = dates.check_range(start, end)
+    return F.exists(key_dates(key), lambda d: d.between(F.lit(start), F.lit(end)))
+
+
 def filter_keys_by_date(manifest: DataFrame, start, end) -> DataFrame:
     """Keys holding any valid date within ``[start, end]``."""
-    start, end = dates.check_range(start, end)
-    hit = F.exists(key_dates(F.col("key")), lambda d: d.between(F.lit(start), F.lit(end)))
-    return manifest.filter(hit)
+    return manifest.filter(has_date_between(F.col("key"), start, end))
 
 
 def _segment_value(segments: Column, prefix: str) -> Column:
