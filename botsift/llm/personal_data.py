@@ -12,6 +12,7 @@ held-out documents picks further spans.
 
 from __future__ import annotations
 
+import bisect
 import random
 import re
 from dataclasses import dataclass
@@ -30,7 +31,8 @@ _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_CANDIDATES = (re.compile(r"[^\s,;]*[0-9@][^\s,;]*"), re.compile(r"[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,40}"))
+# Tried from the start of a word only, and never backwards, so that long words take linear time.
+_CANDIDATES = (re.compile(r"(?<![^\s,;])[^\s,;0-9@]*+[0-9@][^\s,;]*+"), re.compile(r"[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,40}"))
 _SPACED_AT = re.compile(r"\s@\s|[\[({]\s?at\s?[\])}]", re.I)
 _ADDRESS = re.compile(r"\w\s?(?:@|[\[({]\s?at\s?[\])}])\s?[\w-]+\.\w", re.I)
 _SPACED_EMAIL = re.compile(r"(?<![^\s,;])[^\s,;@]+?\s?(?:@|[\[({]\s?at\s?[\])}])\s?[^\s,;@]+", re.I)
@@ -174,8 +176,10 @@ class SpanModel:
             start, end = free[i]
             if chance[i] < self.threshold:
                 break
-            if not any(s < end and start < e for _, s, e in added):
-                added.append(("other", start, end))
+            # Those added so far don't overlap, so only the neighbours matter.
+            place = bisect.bisect(added, ("other", start, end))
+            if not any(s < end and start < e for _, s, e in added[max(0, place - 1):place + 1]):
+                added.insert(place, ("other", start, end))
         return base, sorted(base + added, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

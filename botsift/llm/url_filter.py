@@ -40,8 +40,11 @@ def _fitting_rule(rules: dict[str, str]) -> Column:
 def _grams(df: DataFrame, text: str) -> DataFrame:
     """One row per character of ``text`` and its end: the character behind its ``ORDER`` predecessors."""
     padded = F.concat(F.lit(START * ORDER), F.col(text), F.lit(END))
-    at = F.explode(F.sequence(F.lit(1), F.length(text) + 1))
-    return df.withColumn("at", at).withColumn("gram", F.substr(padded, F.col("at"), F.lit(ORDER + 1))).drop("at")
+    # Cut into characters once, so that long texts take linear time.
+    characters = F.array(F.regexp_extract_all(padded, F.lit("(?s)."), F.lit(0)))
+    grams = F.transform(characters, lambda c: F.transform(
+        F.sequence(F.lit(0), F.length(text)), lambda i: F.concat(*(c[i + k] for k in range(ORDER + 1)))))[0]
+    return df.withColumn("gram", F.explode(grams))
 
 
 def _log_ratios(grams: DataFrame, counts: DataFrame) -> DataFrame:
@@ -75,16 +78,18 @@ def judge_urls(df: DataFrame, rules: dict[str, str]) -> DataFrame:
     them. If the rules give no examples of one kind, all other URLs are allowed.
     """
     rest, host, path = parts("url")
-    pages = df.select("page_id", rest.alias("rest"), host.alias("host"), path.alias("path")).withColumn("rule", _fitting_rule(rules))
+    pages = df.select("page_id", rest.alias("rest"), F.md5(rest).alias("url_id"), host.alias("host"), path.alias("path"))
+    pages = pages.withColumn("rule", _fitting_rule(rules))
     decided = F.coalesce(*(F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()), F.lit(None).cast("string"))
     pages = tables.materialize(pages.withColumn("decided", decided), "pages")
     counts = tables.materialize(
         _grams(pages.where("decided is not null").select("decided", "rest"), "rest").groupBy("gram")
         .agg(*(F.count_if(F.col("decided") == g).alias(g) for g in ("block", "allow"))), "grams")
-    spelled = _grams(pages.select("rest").distinct(), "rest")
+    # A URL's digest stands for it, as its text would be repeated with every character.
+    spelled = _grams(pages.select("url_id", "rest").distinct(), "rest").select("url_id", "gram")
     ratios = tables.materialize(_log_ratios(spelled, counts), "ratios")
-    scores = tables.materialize(spelled.join(ratios, "gram").groupBy("rest").agg(F.avg("ratio").alias("score")), "scores")
-    scored = pages.join(scores, "rest")
+    scores = tables.materialize(spelled.join(ratios, "gram").groupBy("url_id").agg(F.avg("ratio").alias("score")), "scores")
+    scored = pages.join(scores, "url_id")
     known = {r["decided"]: r for r in scored.where("decided is not null").groupBy("decided").agg(
         F.avg("score").alias("mean"), F.stddev_pop("score").alias("spread")).collect()}
     verdict = F.lit("allow")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from botsift.llm import chat_format, personal_data, sentencepiece_codec, token_counts, toxicity
+from botsift.llm import chat_format, personal_data, sentencepiece_codec, token_counts, toxicity, url_filter
 from botsift.llm.boosting import fit_trees
 
 ODD = ["", " ", "  ", "   a", " a b  ", "▁x▁▁y", "a\nb\t c", "<0x0A></s><s><unk>", "é中文🙂 𝔘", "\x00a", "a" * 3000,
@@ -162,3 +163,22 @@ def test_a_marker_inside_a_turn_is_text(spark):
     model = chat_format.fit(spark.createDataFrame(lines, "line string, role string, opens boolean, previous string"))
     assert chat_format.turns_of("User: what is it?\nAssistant: let me see\nAnswer: 42", model) == [
         ("user", "what is it?"), ("assistant", "let me see\nAnswer: 42")]
+
+
+def test_candidates_are_the_words_with_digits_or_at_signs():
+    """Random made-up texts against a pattern that takes quadratic time on long words."""
+    plain, rng = re.compile(r"[^\s,;]*[0-9@][^\s,;]*"), random.Random(3)
+    for _ in range(3000):
+        text = "".join(rng.choices("ab1@ ,;.-", k=rng.randrange(30)))
+        assert [m.span() for m in personal_data._CANDIDATES[0].finditer(text)] == [m.span() for m in plain.finditer(text)]
+
+
+def test_long_words_and_urls_take_seconds(spark):
+    started = time.monotonic()
+    for text in ("a" * 1_000_000, "a1" * 200_000, "1" * 200_000, "a@" * 100_000, "1.2." * 50_000):
+        personal_data.candidates(text), personal_data.pattern_spans(text)
+    assert time.monotonic() - started < 10
+    urls = [f"http://spam{i}.net/buy" for i in range(30)] + [f"http://lib{i}.org/fr/book" for i in range(30)] + ["http://x.com/" + "ab" * 100_000]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    assert url_filter.judge_urls(pages, {"net/": "block", "org/fr/": "allow"}).count() == 61
+    assert time.monotonic() - started < 60
