@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from botsift import tables
 from botsift.operators import reach as R
 from botsift.operators import traffic as T
-from botsift.plans import family_store, reach_store, reports
+from botsift.plans import family_store, pace, reach_store, reports
 
 
 def _sources(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -155,3 +155,8 @@ def reach_for_any_window(spark: SparkSession, root: str, store: str | None = Non
     store = store or tables.new_folder(spark, "daily-reach")
     reach_store.add_traffic(store, *_sources(spark, root))
     return reach_store.windows_reach(spark, store, reach_store.month_end_windows(spark, "2024-12-01", "2025-11-01"))
+
+
+def fast_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """The most hits that each visitor outside the bot report made within one minute."""
+    return pace.fast_visitors(*_sources(spark, root))
