@@ -107,6 +107,14 @@ def test_top_k_equals_a_full_sort(spark, monkeypatch):
     assert exact_topk.top_k(few.limit(0), few).count() == 0
 
 
+def test_rows_with_one_id_are_matched_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(exact_topk, "CANDIDATES", 2)
+    rows = [(0, [3, 1]), (0, [3, 1]), (0, [1, 0]), (1, [2, 2])]
+    table = spark.createDataFrame(rows, "vec_id long, weights array<long>")
+    got = sorted(map(tuple, exact_topk.top_k(table.where("vec_id = 0"), table, 2).collect()))
+    assert got == [(0, 1, 0, 3), (0, 1, 0, 10), (0, 1, 0, 10), (0, 2, 0, 3), (0, 2, 1, 8), (0, 2, 1, 8)]
+
+
 def test_mix_meets_its_targets(spark):
     sizes = np.random.default_rng(8).integers(1, 80, 900)
     rows = [(i, "w " * int(n), [None, "a", "b", "é"][i % 4] if i % 3 else "hot") for i, n in enumerate(sizes)] + [(1000, None, "a"), (1001, " ", None)]
