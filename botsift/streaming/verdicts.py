@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from botsift import tables
 from botsift.operators import verdicts as V
 
 
@@ -37,8 +38,12 @@ def stream_request_verdicts(spark: SparkSession, source: str, schema: StructType
 def stream_strip_scripts(spark: SparkSession, source: str, schema: StructType, requests: DataFrame,
                          target: str, checkpoint: str, inline: bool = True,
                          max_files_per_trigger: int = 100, available_now: bool = True) -> StreamingQuery:
-    """Strip experiment scripts from streamed responses, joined to the static request log."""
+    """Strip experiment scripts from streamed responses, joined to the static request log.
+
+    The log's verdicts are formed and stored once, before the stream starts, so
+    a micro-batch reads an id and a flag per request, not the log.
+    """
     responses = read_stream(spark, source, schema, max_files_per_trigger)
-    flags = requests.select("request_id", V.is_known_bot().alias("_bot"))
+    flags = tables.materialize(requests.select("request_id", V.is_known_bot().alias("_bot")), "request-flags")
     joined = responses.join(flags, "request_id", "left")
     return _start(V.strip_with_verdicts(joined, V.MARKER, inline), target, checkpoint, available_now)
