@@ -56,6 +56,13 @@ def test_similar_groups_equal_brute_force(spark, leaf):
         assert sorted((r.doc_id is None, r.component_id is None) for r in odd.collect()) == [(False, False)] * 6 + [(True, True)]
 
 
+def test_shingles_of_all_documents_are_counted(spark):
+    docs = spark.range(9000).select(F.when(F.col("id") % 3 == 0, "one two three four five").otherwise(F.concat(F.lit("text "), "id")).alias("text"))
+    counts = ngram_join.shingle_counts(docs, 5)
+    common = ngram_join.shingles("one two three four five")[0] & (ngram_join.COUNTERS - 1)
+    assert counts.sum() == 9000 and 3000 <= counts[common] < 3010
+
+
 def test_one_row_of_each_group_of_copies_stays(spark):
     long = " ".join(f"w{i}" for i in range(60))
     rows = [(1, long, "a"), (2, long + " end", "a"), (3, "another text", "b"), (4, None, "b"), (5, None, "b")]
