@@ -15,6 +15,7 @@ import math
 import re
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -113,6 +114,9 @@ def compact_files(spark: SparkSession, source: str, target: str, target_mb: int
 #: Types of columns that stand in folder names; all others are text, whatever their values look like.
 FOLDER_TYPES = {"account_id": "long", "date": "date", "export_date": "date", "event_date": "date", "ingest_date": "date"}
 
+#: Batches that are written side by side. Small files keep few cores busy, so one batch at a time would leave most idle.
+AT_ONCE = 4
+
 #: What a failed read or write raises, depending on where it fails.
 FAILED_JOB = (PySparkException, Py4JJavaError)
 
@@ -173,8 +177,8 @@ def ingest_incremental(spark: SparkSession, manifest: DataFrame, ledger: str, ta
 
     Each batch gets its ledger rows right after its write, and they are the
     commit record: :func:`read_ingested` reads only batches with ledger rows.
-    A stop therefore costs at most one batch, whose folder stays unreferenced;
-    the rerun loads its files again without duplicating rows.
+    ``AT_ONCE`` batches are written side by side. A stop costs at most these, whose
+    folders stay unreferenced; the rerun loads their files again without duplicating rows.
     """
     from botsift import tables
 
@@ -191,35 +195,43 @@ def ingest_incremental(spark: SparkSession, manifest: DataFrame, ledger: str, ta
     # Folder names without their values; files of one layout yield the same columns.
     layout = F.regexp_replace("key", "=[^/]*|[^/]*$", "").alias("layout")
     waiting = checked.filter("readable").select(layout, "key", "size").orderBy("layout", "key").toLocalIterator()
-    for layout, same in itertools.groupby(waiting, key=lambda row: row["layout"]):
-        while batch := [(row["key"], row["size"]) for row in itertools.islice(same, batch_size)]:
-            _load_batch(spark, batch, root, target, ledger, run)
+    batches = _batches(waiting, batch_size)
+    # Values that stand in folder names become columns.
+    with files.text_partitions(spark), ThreadPoolExecutor(AT_ONCE) as pool:
+        while some := list(itertools.islice(batches, AT_ONCE)):
+            # The ledger takes one batch after the other, as appends to one folder get in each other's way.
+            for outcomes in pool.map(lambda batch: _load_batch(spark, batch, root, target, run), some):
+                for loaded, status, batch_id in outcomes:
+                    _append_ledger(spark.createDataFrame(loaded, "key string, size long"), ledger, status, batch_id)
     outcome = read_ledger(spark, ledger).filter(F.col("batch_id").startswith(run)).select("key", "size", "status")
     return skipped.unionByName(outcome)
 
 
-def _load_batch(spark: SparkSession, batch: list[tuple[str, int]], root: str, target: str, ledger: str, run: str) -> None:
-    """Write one batch and then its ledger rows; a batch that fails is halved."""
+def _batches(waiting, batch_size: int):
+    """Keys and sizes of at most ``batch_size`` files of one layout each."""
+    for _, same in itertools.groupby(waiting, key=lambda row: row["layout"]):
+        while batch := [(row["key"], row["size"]) for row in itertools.islice(same, batch_size)]:
+            yield batch
+
+
+def _load_batch(spark: SparkSession, batch: list[tuple[str, int]], root: str, target: str, run: str) -> list[tuple[list, str, str]]:
+    """Write one batch; one that fails is halved. Returns the files, status and id of each part for the ledger."""
     batch_id = f"{run}-{uuid.uuid4().hex[:12]}"
     paths = [files.literal(f"{root.rstrip('/')}/{key}") for key, _ in batch]
-    status = "ok"
     try:
-        # Values that stand in folder names become columns, and files may differ in their columns.
-        with files.text_partitions(spark):
-            rows = spark.read.option("basePath", root).option("mergeSchema", "true").parquet(*paths)
+        # Files may differ in their columns.
+        rows = spark.read.option("basePath", root).option("mergeSchema", "true").parquet(*paths)
         named = set(re.findall("([^/=]+)=[^/]*/", batch[0][0]))
         typed = {c: F.col(f"`{c}`").try_cast(kind) for c, kind in FOLDER_TYPES.items() if c in named}
         rows.withColumns(typed).write.parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+        return [(batch, "ok", batch_id)]
     except FAILED_JOB:
         if len(batch) > 1:
             middle = len(batch) // 2
-            _load_batch(spark, batch[:middle], root, target, ledger, run)
-            _load_batch(spark, batch[middle:], root, target, ledger, run)
-            return
+            return [done for half in (batch[:middle], batch[middle:]) for done in _load_batch(spark, half, root, target, run)]
         if _decodes(spark, paths[0]):
             raise  # the file is fine, so the target is not
-        status = "failed"
-    _append_ledger(spark.createDataFrame(batch, "key string, size long"), ledger, status, batch_id)
+        return [(batch, "failed", batch_id)]
 
 
 def _decodes(spark: SparkSession, path: str) -> bool:

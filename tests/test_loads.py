@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+import threading
+
 from pyspark.sql import functions as F
 
 from botsift.operators import merge
-from botsift.sources import sinks
+from botsift.sources import export, files, sinks
 from botsift.streaming import ingest
 
 COLUMNS = "event_uuid string, process_timestamp long, export_date string, variation_id long"
@@ -94,3 +97,27 @@ def test_a_streamed_batch_reads_only_its_buckets(spark, tmp_path):
     ingest.merge_batch(batch, 1, str(tmp_path))
     table = ingest.read_canonical(spark, str(tmp_path), batch.schema)
     assert table.count() == 302 and table.where("event_uuid = '7'").first().process_timestamp == 1
+
+
+def test_batches_are_written_side_by_side(spark, tmp_path, monkeypatch):
+    spark.range(40).repartition(4).write.parquet(f"{tmp_path}/in")
+    load, both = sinks._load_batch, threading.Barrier(2, timeout=60)
+    monkeypatch.setattr(sinks, "_load_batch", lambda *args: both.wait() >= 0 and load(*args))
+    manifest = export.file_manifest(spark, f"{tmp_path}/in", ".parquet")
+    found = sinks.ingest_incremental(spark, manifest, f"{tmp_path}/ledger", f"{tmp_path}/out", f"{tmp_path}/in", batch_size=2)
+    assert [row["status"] for row in found.collect()] == ["ok"] * 4
+    assert sinks.read_ingested(spark, f"{tmp_path}/out", f"{tmp_path}/ledger").count() == 40
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, tmp_path):
+    for n in range(200):
+        os.makedirs(f"{tmp_path}/day={n}")
+    spark.range(1).write.parquet(f"{tmp_path}/day=0/rows")
+    spark.sparkContext.setJobGroup("listing", "")
+    with files.text_partitions(spark):
+        spark.read.schema("id long").parquet(*(f"{tmp_path}/day={n}" for n in range(200)))
+    status = spark.sparkContext.statusTracker()
+    jobs = [status.getJobInfo(job) for job in status.getJobIdsForGroup("listing")]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tasks = [status.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert tasks and max(tasks) <= 4 * spark.sparkContext.defaultParallelism < 200
