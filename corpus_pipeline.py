@@ -68,7 +68,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take documents none, one or two times, so that the sources reach their target shares."""
-    rows, back = _set_apart(docs, "doc_id", "text", "source")
+    rows, back = _set_apart(docs, "doc_id", "text", "source", "lang")
     return back(source_mix.take_copies(rows, source_mix.mix(rows, SOURCE_WEIGHTS)))
 
 

@@ -143,6 +143,34 @@ def test_mix_meets_its_targets(spark):
     assert source_mix.mix(docs.limit(0), [3, 1, 2]).count() == 0
 
 
+def test_a_mix_keeps_the_languages_in_balance(spark):
+    # Made-up texts: source a is mostly German, b mostly English, so one rate per source would shift the languages.
+    rows = [(i, "w " * (3 + i % 5), "ab"[i % 2], "de" if i % 10 in (0, 2, 4, 1, 3) else "en") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    got = source_mix.mix(docs, [3, 1], share=1.0).toPandas().merge(docs.toPandas()[["doc_id", "source", "lang"]], on="doc_id")
+    assert all(abs(part.taken.sum() - part.target.iloc[0]) <= 8 for _, part in got.groupby("source"))
+    wanted = got["size"][got.lang == "de"].sum() / got["size"].sum()
+    one_rate = (got["size"] * got.target / got.source_size)[got.lang == "de"].sum() / got.target.groupby(got.source).first().sum()
+    reached = got.taken[got.lang == "de"].sum() / got.taken.sum()
+    assert abs(one_rate - wanted) > 0.04 and abs(reached - wanted) < 0.02
+
+
+def test_balance_equals_a_direct_solution(spark):
+    words, targets, shares = np.array([[800.0, 100, 50], [100, 700, 0], [30, 20, 10]]), np.array([700.0, 900, 120]), np.array([0.5, 0.45, 0.05])
+    rows = spark.createDataFrame([(float(t), w.tolist()) for t, w in zip(targets, words)], "target double, words array<double>")
+    tilt = source_mix.balance(rows.repartition(3), shares, 2)
+
+    def gaps(x):  # the third source is taken twice
+        taken = words * np.vstack([2 / (1 + np.exp(-x[:2, None] - x[2:])), [[2, 2, 2]]])
+        return np.r_[taken.sum(axis=1)[:2] - targets[:2], taken.sum(axis=0) + source_mix.SLACK * 1720 * shares * x[2:] - 1720 * shares]
+
+    x = np.zeros(5)
+    for _ in range(200):  # small steps along slopes taken by differences
+        slopes = np.array([gaps(x + d) - gaps(x - d) for d in 1e-5 * np.eye(5)]).T / 2e-5
+        x = x - 0.3 * np.linalg.solve(slopes, gaps(x))
+    assert np.abs(gaps(x)).max() < 1e-6 and np.allclose(x[2:], tilt, atol=1e-3)
+
+
 def test_a_source_can_be_taken_many_times(spark):
     docs = spark.createDataFrame([(i, "a b c", "one") for i in range(20)], "doc_id long, text string, source string")
     taken = source_mix.mix(docs, [1], share=80.0, most=100).agg(F.sum("taken"), F.max("target")).first()
