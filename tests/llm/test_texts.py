@@ -13,6 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from botsift.llm.recent import Recent
 from botsift.llm import chat_format, personal_data, sentencepiece_codec, token_counts, toxicity, url_filter
 from botsift.llm.boosting import fit_trees
 
@@ -182,3 +183,9 @@ def test_long_words_and_urls_take_seconds(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     assert url_filter.judge_urls(pages, {"net/": "block", "org/fr/": "allow"}).count() == 61
     assert time.monotonic() - started < 60
+
+
+def test_a_finished_step_holds_no_words():
+    first, second = Recent(len, 1), Recent(str.upper, 1)
+    assert first["one"] == 3 and second["two"] == "TWO"
+    assert not first and not first.older and first["one"] == 3
