@@ -171,6 +171,15 @@ def test_balance_equals_a_direct_solution(spark):
     assert np.abs(gaps(x)).max() < 1e-6 and np.allclose(x[2:], tilt, atol=1e-3)
 
 
+def test_rates_are_found_by_sql_expressions_alone(spark):
+    rows = spark.createDataFrame([(700.0, [800.0, 100.0]), (60.0, [20.0, 10.0])], "target double, words array<double>")
+    found = rows.withColumn("rates", source_mix._rates([0.3, -0.2], 2))
+    assert "Python" not in (plan := found._jdf.queryExecution().toString()) and "InPandas" not in plan
+    first, second = found.orderBy(F.desc("target")).collect()
+    assert np.isclose(np.dot(first["words"], first["rates"]), 700) and first["rates"][0] > first["rates"][1]
+    assert second["rates"] == [2.0, 2.0]
+
+
 def test_a_source_can_be_taken_many_times(spark):
     docs = spark.createDataFrame([(i, "a b c", "one") for i in range(20)], "doc_id long, text string, source string")
     taken = source_mix.mix(docs, [1], share=80.0, most=100).agg(F.sum("taken"), F.max("target")).first()
