@@ -63,6 +63,13 @@ def test_shingles_of_all_documents_are_counted(spark):
     assert counts.sum() == 9000 and 3000 <= counts[common] < 3010
 
 
+def test_first_shingles_are_dealt_by_short_keys(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"w{i * k}" for k in range(100))) for i in range(20)], "doc_id long, text string")
+    keys = ngram_join._sets(docs, ngram_join.shingle_counts(docs, 5), 5, 75).select(F.explode("first").alias("key"))
+    least, most = keys.agg(F.min("key"), F.max("key")).first()
+    assert 0 <= least < most < 2**ngram_join.KEY_BITS <= 2**40
+
+
 def test_one_row_of_each_group_of_copies_stays(spark):
     long = " ".join(f"w{i}" for i in range(60))
     rows = [(1, long, "a"), (2, long + " end", "a"), (3, "another text", "b"), (4, None, "b"), (5, None, "b")]
