@@ -8,6 +8,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -42,6 +43,19 @@ def test_pieces_equal_the_library(texts):
     assert sentencepiece_codec.encode(texts.limit(0), path).count() == 0
 
 
+def test_each_run_of_letters_is_encoded_once(monkeypatch):
+    codec = sentencepiece_codec.PieceCodec(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    seen, encode = [], codec._encode_word
+    monkeypatch.setattr(codec, "_encode_word", lambda word: seen.append(word) or encode(word))
+    lines = pa.array(["haus haus. haus, haus.\nhaus", "haus\nhaus haus."])
+    ids = codec.encode(lines)
+    assert sorted(seen) == sorted(["▁haus", ".", ",", ".\n", "haus", "\n"])
+    # The steps of the automaton may be forgotten at any time.
+    monkeypatch.setattr(sentencepiece_codec, "STEPS", 0)
+    codec.words.forget()
+    assert codec.encode(lines).equals(ids)
+
+
 def test_token_counts_equal_the_library(texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
